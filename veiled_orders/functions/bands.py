@@ -48,7 +48,7 @@ def _test(col: Column, op: str, bound: object) -> Column:
     if op == ">=":
         return col >= bound
     if op == "between":
-        low, high = bound  # type: ignore[misc]
+        low, high = bound
         return col.between(low, high)
     raise ValueError(f"unknown band operator: {op}")
 

@@ -134,12 +134,14 @@ def truncate_toward_zero(c, places: int = 1):
     return F.when(col < 0, F.ceil(col, places)).otherwise(F.floor(col, places))
 
 
-def deidentify_geolocation(raw: DataFrame) -> DataFrame:
+def deidentify_geolocation(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Truncate both coordinates toward zero to one decimal, keep city and state, drop the zip prefix.
 
-    Out-of-range points are kept; coordinates become ``decimal(4,1)``.
+    Out-of-range points are kept; coordinates become ``decimal(4,1)``. ``keep`` names extra
+    columns (already de-identified) to carry through first.
     """
     return raw.select(
+        *keep,
         truncate_toward_zero("geolocation_lat").cast("decimal(4,1)").alias("geolocation_lat"),
         truncate_toward_zero("geolocation_lng").cast("decimal(4,1)").alias("geolocation_lng"),
         "geolocation_city",
