@@ -44,7 +44,7 @@ def monthly_geo_analytics(orders: DataFrame, customers: DataFrame, payments: Dat
     return out.select(
         "purchase_month",
         "customer_state",
-        F.col("total_orders").cast("bigint").alias("total_orders"),
+        "total_orders",
         F.col("average_payment").cast("decimal(10,2)").alias("average_payment"),
     )
 
@@ -378,38 +378,29 @@ def approx_distinct_customers_by_state(customers: DataFrame, rsd: float = 0.01)
 
 
 def approx_delivery_days_quantiles(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Median and 90th percentile of delivery days per customer state.
+    """Median and 90th percentile of delivery days per customer state (NULL its own group).
 
     Orders are reduced to (customer key, delivery days, rows) and weighted by customer-row
-    multiplicity; the quantiles are then exact over the few distinct day values of each state.
+    multiplicity; the quantiles are then exact (rank ceil(q * n)) over the distinct day values
+    of each state, so no state's orders are ever sorted or gathered in one task.
     """
-    per_value = multiplicity(
-        _delivery_measures(orders).where(F.col("delivery_days").isNotNull()),
-        ["customer_key", "delivery_days"],
-        "n",
-    )
+    per_value = multiplicity(_delivery_measures(orders), ["customer_key", "delivery_days"], "n")
     weighted = per_value.join(customer_states(customers), "customer_key", "left").select(
         "customer_state", "delivery_days", (F.col("n") * left_weight("copies")).alias("w")
     )
+    counts = weighted.groupBy("customer_state").agg(
+        F.coalesce(F.sum(F.when(F.col("delivery_days").isNotNull(), F.col("w"))), F.lit(0))
+        .cast("bigint")
+        .alias("delivered_orders")
+    )
     quantiles = weighted_quantiles(
         weighted, ["customer_state"], "delivery_days", "w", {"p50_delivery_days": 0.5, "p90_delivery_days": 0.9}
-    )
-    states = (
-        multiplicity(orders.select(id_key("customer_id").alias("customer_key")), ["customer_key"], "n")
-        .join(customer_states(customers), "customer_key", "left")
-        .groupBy("customer_state")
-        .agg(F.lit(1).alias("_present"))
-    )
-    delivered = weighted.groupBy("customer_state").agg(F.sum("w").alias("delivered_orders"))
-    return (
-        states.join(delivered, "customer_state", "left")
-        .join(quantiles, "customer_state", "left")
-        .select(
-            "customer_state",
-            F.coalesce(F.col("delivered_orders"), F.lit(0)).cast("bigint").alias("delivered_orders"),
-            F.col("p50_delivery_days").cast("int").alias("p50_delivery_days"),
-            F.col("p90_delivery_days").cast("int").alias("p90_delivery_days"),
-        )
+    ).withColumnRenamed("customer_state", "q_state")
+    return counts.join(quantiles, counts["customer_state"].eqNullSafe(quantiles["q_state"]), "left").select(
+        "customer_state",
+        "delivered_orders",
+        F.col("p50_delivery_days").cast("int").alias("p50_delivery_days"),
+        F.col("p90_delivery_days").cast("int").alias("p90_delivery_days"),
     )
 
 

@@ -1,0 +1,17 @@
+SELECT o.order_id_hash, o.customer_id_hash, c.customer_state, c.customer_city, o.order_status,
+       o.purchase_month, o.approved_month, o.delivered_month, o.estimated_delivery_month,
+       o.delivered_on_time, o.delivery_days, o.delivery_time_range,
+       i.order_item_id, i.product_id_hash, p.product_category_name, t.product_category_name_english,
+       p.product_photos_qty, p.product_weight_range, i.seller_id_hash, s.seller_state, s.seller_city,
+       i.price_range, i.freight_range, i.freight_percentage_of_price,
+       pay.payment_type, pay.installment_range, pay.payment_value_range,
+       r.review_score, r.review_sentiment_category, r.has_review_title, r.has_review_comment,
+       r.review_creation_month
+FROM $SQL(deidentify_orders) o
+LEFT JOIN $SQL(deidentify_customers) c ON c.customer_id_hash = o.customer_id_hash
+LEFT JOIN $SQL(deidentify_order_items) i ON i.order_id_hash = o.order_id_hash
+LEFT JOIN $SQL(deidentify_products) p ON p.product_id_hash = i.product_id_hash
+LEFT JOIN $SQL(category_translation_view) t ON t.product_category_name = p.product_category_name
+LEFT JOIN $SQL(deidentify_sellers) s ON s.seller_id_hash = i.seller_id_hash
+LEFT JOIN $SQL(deidentify_order_payments) pay ON pay.order_id_hash = o.order_id_hash
+LEFT JOIN $SQL(deidentify_order_reviews) r ON r.order_id_hash = o.order_id_hash

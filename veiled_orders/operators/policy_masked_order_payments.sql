@@ -1,0 +1 @@
+SELECT order_id_hash, payment_sequential, payment_type, installment_range FROM $SQL(deidentify_order_payments) p

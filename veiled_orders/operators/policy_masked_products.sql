@@ -1,0 +1,3 @@
+SELECT product_id_hash, product_category_name, product_photos_qty, product_length_cm, product_height_cm,
+       product_width_cm, product_weight_range
+FROM $SQL(deidentify_products) p

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from veiled_orders.contracts import REPORT_CONTRACTS, conform
 from veiled_orders.functions import calendar_days, id_key, rounded_mean, rounded_quotient
 from veiled_orders.functions.numeric import unscaled
 from veiled_orders.operators.weighted import left_weight, multiplicity
@@ -56,18 +57,22 @@ def geo_by(
     w = left_weight("copies")
     joined = per_customer.join(customer_states(customers), "customer_key", "left")
     return joined.groupBy(*group_names, "customer_state").agg(
-        F.sum(F.col("n_orders") * w).alias("total_orders"),
-        rounded_quotient(F.sum(F.col("pay_units") * w), F.sum(F.col("n_paid") * w), 2, 2).alias("average_payment"),
+        F.sum(F.col("n_orders") * w).cast("bigint").alias("total_orders"),
+        rounded_quotient(F.sum(F.col("pay_units") * w), F.sum(F.col("n_paid") * w), 2, 2, precision=38).alias(
+            "average_payment"
+        ),
     )
 
 
+def geo_report(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per customer state (exact text, NULL its own group): order rows and average order payment,
+    in unbounded types (bigint count, decimal(38,2) mean)."""
+    return geo_by(orders, customers, payments).select("customer_state", "total_orders", "average_payment")
+
+
 def geo_analytics(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per customer state (exact text, NULL its own group): order rows and average order payment."""
-    return geo_by(orders, customers, payments).select(
-        "customer_state",
-        F.col("total_orders").cast("int").alias("total_orders"),
-        F.col("average_payment").cast("decimal(10,2)").alias("average_payment"),
-    )
+    """The geography report conformed to its published types."""
+    return conform(geo_report(orders, customers, payments), REPORT_CONTRACTS["geo_analytics"])
 
 
 def review_product_pairs(reviews: DataFrame, items: DataFrame) -> DataFrame:
@@ -87,48 +92,66 @@ def review_product_pairs(reviews: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def product_reviews_analytics(reviews: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Per raw product category (NULL its own group): scored reviews and their average score."""
+def product_reviews_report(reviews: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per raw product category (NULL its own group): scored reviews and their average score,
+    in unbounded types."""
     categories = multiplicity(products, [id_key("product_id").alias("product_key"), "product_category_name"])
     w = left_weight("copies")
     joined = review_product_pairs(reviews, items).join(categories, "product_key", "left")
     return joined.groupBy("product_category_name").agg(
-        F.sum(F.col("n_scores") * w).cast("int").alias("total_reviews"),
-        rounded_quotient(F.sum(F.col("score_sum") * w), F.sum(F.col("n_scores") * w), 2, 0)
-        .cast("decimal(3,2)")
-        .alias("average_rating"),
+        F.sum(F.col("n_scores") * w).cast("bigint").alias("total_reviews"),
+        rounded_quotient(F.sum(F.col("score_sum") * w), F.sum(F.col("n_scores") * w), 2, 0, precision=38).alias(
+            "average_rating"
+        ),
     )
 
 
-def logistics_delivery_analytics(orders: DataFrame) -> DataFrame:
+def product_reviews_analytics(reviews: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """The product review report conformed to its published types."""
+    return conform(product_reviews_report(reviews, items, products), REPORT_CONTRACTS["product_reviews_analytics"])
+
+
+def logistics_report(orders: DataFrame) -> DataFrame:
     """One row: id 1 and the mean calendar days from purchase to customer delivery, to 1 place.
 
     Every order row with both timestamps counts, whatever its status. NULL when none has both.
     The surrogate id numbers result rows from 1; the global window sees the single row only.
     """
     days = calendar_days("order_purchase_timestamp", "order_delivered_customer_date")
-    mean = orders.select(days.alias("days")).agg(rounded_mean("days", 1, 0).alias("average_shipping_days"))
+    mean = orders.select(days.alias("days")).agg(
+        rounded_mean("days", 1, 0, precision=38).alias("average_shipping_days")
+    )
     return mean.select(
         F.row_number().over(Window.orderBy("average_shipping_days")).cast("int").alias("id"),
-        F.col("average_shipping_days").cast("decimal(5,2)").alias("average_shipping_days"),
+        "average_shipping_days",
     )
 
 
-def payment_type_analytics(payments: DataFrame) -> DataFrame:
-    """Per payment type as stored (case and spaces matter, NULL its own group): rows and mean value."""
+def logistics_delivery_analytics(orders: DataFrame) -> DataFrame:
+    """The logistics report conformed to its published types."""
+    return conform(logistics_report(orders), REPORT_CONTRACTS["logistics_delivery_analytics"])
+
+
+def payment_type_report(payments: DataFrame) -> DataFrame:
+    """Per payment type as stored (case and spaces matter, NULL its own group): rows and mean
+    value, in unbounded types."""
     return payments.groupBy("payment_type").agg(
-        F.count(F.lit(1)).cast("int").alias("transactions"),
-        rounded_mean("payment_value", 2, 2).cast("decimal(10,2)").alias("average_amount"),
+        F.count(F.lit(1)).alias("transactions"),
+        rounded_mean("payment_value", 2, 2, precision=38).alias("average_amount"),
     )
 
 
+def payment_type_analytics(payments: DataFrame) -> DataFrame:
+    """The payment-type report conformed to its published types."""
+    return conform(payment_type_report(payments), REPORT_CONTRACTS["payment_type_analytics"])
+
+
 def report_frames(raw) -> dict[str, DataFrame]:
-    """The four reports over a raw layer mapping, keyed by their published table names."""
+    """The four reports over a raw layer mapping, keyed by their published table names, in
+    unbounded types: checks see every value before it is conformed for publication."""
     return {
-        "geo_analytics": geo_analytics(raw["shop_orders"], raw["customers"], raw["order_payments"]),
-        "product_reviews_analytics": product_reviews_analytics(
-            raw["order_reviews"], raw["order_items"], raw["products"]
-        ),
-        "logistics_delivery_analytics": logistics_delivery_analytics(raw["shop_orders"]),
-        "payment_type_analytics": payment_type_analytics(raw["order_payments"]),
+        "geo_analytics": geo_report(raw["shop_orders"], raw["customers"], raw["order_payments"]),
+        "product_reviews_analytics": product_reviews_report(raw["order_reviews"], raw["order_items"], raw["products"]),
+        "logistics_delivery_analytics": logistics_report(raw["shop_orders"]),
+        "payment_type_analytics": payment_type_report(raw["order_payments"]),
     }

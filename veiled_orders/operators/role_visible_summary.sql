@@ -1,0 +1,5 @@
+SELECT s.* FROM $SQL(order_summary_wide) s
+WHERE EXISTS (
+    SELECT 1 FROM role_grants r
+    WHERE r.role_name = '$ROLE' AND (r.granted_value = '*' OR r.granted_value = s.customer_state)
+)

@@ -1,0 +1,2 @@
+-- Once every input row has arrived, the stream holds exactly the batch result.
+SELECT * FROM $SQL(deidentify_orders) b
