@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import data_root
+from tests.support import NEW_SALT, NULL_LABEL, ROLE, SALT, data_root
 
 
 @pytest.fixture(scope="session")
@@ -17,8 +17,13 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
     )
-    session = builder.getOrCreate()
+    session = builder.config("spark.ui.showConsoleProgress", "false").getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
+    # Job parameters for the tests; a fixed test salt, never a production one.
+    session.conf.set("spark.veiled_orders.salt", SALT)
+    session.conf.set("spark.veiled_orders.new_salt", NEW_SALT)
+    session.conf.set("spark.veiled_orders.role", ROLE)
+    session.conf.set("spark.veiled_orders.null_label", NULL_LABEL)
     sc = session.sparkContext
     if sc.getCheckpointDir() is None and not sc.getConf().get("spark.checkpoint.dir", None):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="veiled-ckpt-"))
