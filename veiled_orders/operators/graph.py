@@ -188,41 +188,58 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     """Connected components of an undirected graph given as (src, dst) rows.
 
     Output: one row per node with ``component``, the smallest node string (UTF-8 byte order) of
-    its component. Min-label propagation alternates with pointer jumping (a node adopts its
-    label's label), which shortens long chains; both keep every label inside its component and
-    at or below the node, so at the fixpoint every node carries its component's minimum. Each
-    round's labels are checkpointed to the shared checkpoint folder to cut lineage, so a lost
-    executor costs at most one round.
+    its component. Each round, every node takes the smallest label offered by its neighbours
+    (min-label propagation) and then its new label's own label (pointer jumping, which
+    shortens long chains). Both steps keep every label inside its component and at or below
+    the node, so at the fixpoint every node carries its component's minimum. The minimum per
+    node is a partial aggregate, so a hub node with millions of neighbours is combined before
+    the shuffle. Each round's labels are checkpointed to the shared checkpoint folder, so
+    lineage stays one round long and a lost executor costs at most one round; the change flag
+    is counted on the checkpointed rows.
     """
     ensure_checkpoint_dir(edges.sparkSession)
+
+    def persisted(df: DataFrame) -> DataFrame:
+        """Checkpoint ``df`` to the shared folder, computing it once: the checkpoint job
+        reads the cached rows instead of recomputing the round."""
+        cached = df.persist()
+        reliable = cached.checkpoint()
+        cached.unpersist()
+        return reliable
+
     pairs = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    adjacency = (
+    adjacency = persisted(
         pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src") != F.col("dst"))
         .distinct()
-        .checkpoint()
     )
     nodes = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("component")).checkpoint()
+    labels = persisted(nodes.select("node", F.col("node").alias("component")))
     for _ in range(max_iterations):
-        offered = adjacency.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "component"
+        offered = (
+            adjacency.join(labels.select(F.col("node").alias("src"), F.col("component").alias("offer")), "src")
+            .groupBy(F.col("dst").alias("node"))
+            .agg(F.min("offer").alias("offer"))
         )
-        propagated = labels.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
-        parents = propagated.select(F.col("node").alias("parent"), F.col("component").alias("grandparent"))
-        jumped = (
-            propagated.join(parents, F.col("component") == F.col("parent"), "left")
-            .select("node", F.least("component", F.coalesce("grandparent", "component")).alias("component"))
-            .checkpoint()
+        proposed = labels.join(offered, "node", "left").select(
+            "node",
+            F.col("component").alias("previous"),
+            F.least("component", F.coalesce("offer", "component")).alias("proposed"),
         )
-        changed = (
-            jumped.join(labels.withColumnRenamed("component", "previous"), "node")
-            .where(F.col("component") < F.col("previous"))
-            .limit(1)
-            .count()
+        parents = proposed.select(F.col("node").alias("parent"), F.col("proposed").alias("grandparent"))
+        jumped = (
+            proposed.join(parents, F.col("proposed") == F.col("parent"), "left")
+            .select(
+                "node",
+                F.least("proposed", F.coalesce("grandparent", "proposed")).alias("component"),
+                "previous",
+            )
+            .withColumn("changed", F.col("component") < F.col("previous"))
+            .drop("previous")
         )
-        labels = jumped
-        if changed == 0:
+        jumped = persisted(jumped)
+        labels = jumped.select("node", "component")
+        if jumped.where("changed").limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
 
