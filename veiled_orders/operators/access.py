@@ -17,9 +17,9 @@ ALL_ROWS = "*"
 def visible_rows(df: DataFrame, grants: DataFrame, role: str, column: str) -> DataFrame:
     """Rows of ``df`` that ``role`` is granted, each kept as often as it occurs in ``df``.
 
-    Only equi-joins are used. The star grant is reduced to at most one constant row, which is
-    broadcast by construction; granted values are joined as a semi join, so repeated grants
-    never repeat rows and the planner sizes that side itself.
+    Whether the role holds ``*`` is a single boolean read from the grants (one small job);
+    with it the rows pass unfiltered, otherwise granted values are applied as a left semi
+    equi-join, so repeated grants never repeat rows and the planner sizes the grant side itself.
     """
     values = (
         grants.where(F.col("role_name") == F.lit(role))
@@ -27,12 +27,6 @@ def visible_rows(df: DataFrame, grants: DataFrame, role: str, column: str) -> Da
         .where(F.col("_granted").isNotNull())
         .distinct()
     )
-    star = values.where(F.col("_granted") == ALL_ROWS).select(F.lit(1).alias("_k")).distinct()
-    keyed = df.withColumn("_k", F.lit(1))
-    everything = keyed.join(F.broadcast(star), "_k", "left_semi").drop("_k")
-    by_value = (
-        keyed.join(F.broadcast(star), "_k", "left_anti")
-        .drop("_k")
-        .join(values, F.col(column) == F.col("_granted"), "left_semi")
-    )
-    return everything.unionByName(by_value)
+    if values.where(F.col("_granted") == ALL_ROWS).limit(1).count() > 0:
+        return df
+    return df.join(values, F.col(column) == F.col("_granted"), "left_semi")

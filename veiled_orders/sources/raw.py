@@ -116,6 +116,8 @@ def ingest_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("header", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
     )
     if table == "order_reviews":
