@@ -45,6 +45,18 @@ def test_results_do_not_depend_on_partitioning(spark, odd):
     assert summary_row_count(one).first()[0] == summary_row_count(many).first()[0]
 
 
+def test_hot_key_split_gives_the_same_rows(spark, sf001, odd):
+    small = RawLayer(spark, sf001)
+    plain = build_order_summary(small, "s", hot_rows=None)
+    split = build_order_summary(small, "s", hot_rows=3)
+    assert split.exceptAll(plain).count() == 0 and plain.exceptAll(split).count() == 0
+    dirty = RawLayer(spark, odd)
+    plain_fingerprint = build_order_summary(dirty, "s", hot_rows=None).groupBy("order_id_hash", "payment_type").count()
+    split_fingerprint = build_order_summary(dirty, "s", hot_rows=1000).groupBy("order_id_hash", "payment_type").count()
+    assert plain_fingerprint.exceptAll(split_fingerprint).count() == 0
+    assert split_fingerprint.exceptAll(plain_fingerprint).count() == 0
+
+
 def test_summary_count_matches_its_formula_on_dirty_tables(spark, odd):
     raw = RawLayer(spark, odd)
     assert summary_row_count(raw).first()[0] == build_order_summary(raw, "s").count()
