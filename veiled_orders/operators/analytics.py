@@ -333,8 +333,12 @@ def order_fanout_profile(
 def customer_repeat_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """How many people (customer_unique_id, NULL and '' as one) placed 1, 2, ... distinct orders.
 
-    Each order row joins (inner) every customer row with its customer key. Both sides are first
-    reduced to distinct (customer key, order key) and (customer key, person) pairs.
+    Each order row joins (inner) every customer row with its customer key. Rather than listing
+    (person, order) pairs, which for a customer key shared by many orders and many people (the
+    NULL or empty id) would be their product, a person's count is the sum, over the person's
+    customer keys, of each key's distinct orders, minus double counts. An order is counted
+    twice only when it is linked to two or more of the person's customer keys, so pairs are
+    listed only for orders linked to several customer keys.
     """
     order_pairs = orders.select(
         id_key("customer_id").alias("customer_key"), id_key("order_id").alias("order_key")
@@ -342,12 +346,19 @@ def customer_repeat_orders(orders: DataFrame, customers: DataFrame) -> DataFrame
     person_pairs = customers.select(
         id_key("customer_id").alias("customer_key"), id_key("customer_unique_id").alias("person")
     ).distinct()
-    per_person = (
-        order_pairs.join(person_pairs, "customer_key")
-        .select("person", "order_key")
-        .distinct()
+    per_key = order_pairs.groupBy("customer_key").agg(F.count(F.lit(1)).alias("n"))
+    summed = person_pairs.join(per_key, "customer_key").groupBy("person").agg(F.sum("n").alias("summed"))
+    shared = order_pairs.groupBy("order_key").agg(F.count(F.lit(1)).alias("links")).where("links >= 2")
+    overcount = (
+        order_pairs.join(shared.select("order_key"), "order_key", "left_semi")
+        .join(person_pairs, "customer_key")
+        .groupBy("person", "order_key")
+        .agg(F.count(F.lit(1)).alias("m"))
         .groupBy("person")
-        .agg(F.count(F.lit(1)).alias("orders_per_person"))
+        .agg(F.sum(F.col("m") - 1).alias("extra"))
+    )
+    per_person = summed.join(overcount, "person", "left").select(
+        (F.col("summed") - F.coalesce("extra", F.lit(0))).cast("bigint").alias("orders_per_person")
     )
     return per_person.groupBy("orders_per_person").agg(F.count(F.lit(1)).alias("people"))
 
