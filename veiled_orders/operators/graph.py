@@ -184,14 +184,15 @@ def entity_triples(raw: Mapping[str, DataFrame], salt: str, include_locations: b
     return _union(frames).distinct()
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, max_iterations: int = 200, steps_per_round: int = 2) -> DataFrame:
     """Connected components of an undirected graph given as (src, dst) rows.
 
     Output: one row per node with ``component``, the smallest node string (UTF-8 byte order) of
     its component. Each round, every node takes the smallest label offered by its neighbours
     (min-label propagation) and then its new label's own label (pointer jumping, which
-    shortens long chains). Both steps keep every label inside its component and at or below
-    the node, so at the fixpoint every node carries its component's minimum. The minimum per
+    shortens long chains); ``steps_per_round`` such steps run between checkpoints. Both steps
+    keep every label inside its component and at or below the node, so at the fixpoint every
+    node carries its component's minimum. The minimum per
     node is a partial aggregate, so a hub node with millions of neighbours is combined before
     the shuffle. Each round's labels are checkpointed to the shared checkpoint folder, so
     lineage stays one round long and a lost executor costs at most one round; the change flag
@@ -215,31 +216,31 @@ def connected_components(edges: DataFrame, max_iterations: int = 200) -> DataFra
     )
     nodes = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node"))).distinct()
     labels = persisted(nodes.select("node", F.col("node").alias("component")))
-    for _ in range(max_iterations):
+    def step(current: DataFrame) -> DataFrame:
+        """One propagation over the edges followed by one pointer jump."""
         offered = (
-            adjacency.join(labels.select(F.col("node").alias("src"), F.col("component").alias("offer")), "src")
+            adjacency.join(current.select(F.col("node").alias("src"), F.col("component").alias("offer")), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.min("offer").alias("offer"))
         )
-        proposed = labels.join(offered, "node", "left").select(
-            "node",
-            F.col("component").alias("previous"),
-            F.least("component", F.coalesce("offer", "component")).alias("proposed"),
+        proposed = current.join(offered, "node", "left").select(
+            "node", F.least("component", F.coalesce("offer", "component")).alias("proposed")
         )
         parents = proposed.select(F.col("node").alias("parent"), F.col("proposed").alias("grandparent"))
-        jumped = (
-            proposed.join(parents, F.col("proposed") == F.col("parent"), "left")
-            .select(
-                "node",
-                F.least("proposed", F.coalesce("grandparent", "proposed")).alias("component"),
-                "previous",
-            )
-            .withColumn("changed", F.col("component") < F.col("previous"))
-            .drop("previous")
+        return proposed.join(parents, F.col("proposed") == F.col("parent"), "left").select(
+            "node", F.least("proposed", F.coalesce("grandparent", "proposed")).alias("component")
+        )
+
+    for _ in range(max_iterations):
+        advanced = labels
+        for _ in range(steps_per_round):
+            advanced = step(advanced)
+        compared = advanced.join(labels.withColumnRenamed("component", "previous"), "node").withColumn(
+            "changed", F.col("component") < F.col("previous")
         )
-        jumped = persisted(jumped)
-        labels = jumped.select("node", "component")
-        if jumped.where("changed").limit(1).count() == 0:
+        checked = persisted(compared.drop("previous"))
+        labels = checked.select("node", "component")
+        if checked.where("changed").limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
 
