@@ -169,3 +169,13 @@ def test_coordinates_truncate_toward_zero(spark):
     df = one_column(spark, [Decimal("-23.56"), Decimal("-0.04"), Decimal("4.99"), None], T.DecimalType(23, 20))
     got = values_of(df, truncate_toward_zero("x").cast("decimal(4,1)"))
     assert got == [Decimal("-23.5"), Decimal("0.0"), Decimal("4.9"), None]
+
+
+def test_salt_is_redacted_from_plans(spark, sf001, capsys):
+    from veiled_orders import jobs
+
+    df = jobs.deidentify_customers(spark, sf001)
+    df.explain(True)
+    printed = capsys.readouterr().out
+    assert "sha2" in printed
+    assert spark.conf.get("spark.veiled_orders.salt") not in printed

@@ -14,7 +14,7 @@ from veiled_orders.functions.bands import (
     REVIEW_SENTIMENT,
     Band,
 )
-from veiled_orders.functions.hashing import hash_id, id_key, register_hash_function, require_salt
+from veiled_orders.functions.hashing import hash_id, id_key, redact_salt_in_plans, register_hash_function, require_salt
 from veiled_orders.functions.numeric import freight_pct, rounded_mean, rounded_quotient
 from veiled_orders.functions.temporal import calendar_days, elapsed_days, on_time, to_month
 from veiled_orders.functions.text import has_text
@@ -35,6 +35,7 @@ __all__ = [
     "hash_id",
     "id_key",
     "on_time",
+    "redact_salt_in_plans",
     "register_hash_function",
     "require_salt",
     "rounded_mean",

@@ -10,6 +10,8 @@ candidate ids. The salt is always a required argument with no default.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +53,21 @@ def register_hash_function(spark: SparkSession, salt: str, name: str = "hash_id"
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(value STRING) RETURNS STRING "
         f"DETERMINISTIC RETURN sha2(concat(coalesce(value, ''), {literal}), 256)"
     )
+
+
+REDACTION_CONF = "spark.sql.redaction.string.regex"
+
+
+def redact_salt_in_plans(spark: SparkSession, salt: str) -> None:
+    """Hide ``salt`` wherever Spark prints plans (``explain``, logs, the SQL tab of an event log).
+
+    The salt is a literal inside every hash expression; Spark replaces text matching the
+    session's redaction pattern, so the salt is added to that pattern (kept if already there).
+    """
+    pattern = re.escape(require_salt(salt))
+    current = spark.conf.get(REDACTION_CONF, None)
+    if current:
+        if pattern in current.split("|"):
+            return
+        pattern = f"{current}|{pattern}"
+    spark.conf.set(REDACTION_CONF, pattern)

@@ -26,6 +26,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from veiled_orders.functions import redact_salt_in_plans
 from veiled_orders.operators import analytics, deidentify, graph, quality, reports
 from veiled_orders.operators.access import visible_rows
 from veiled_orders.operators.preview import preview, preview_customers, report_previews
@@ -50,7 +51,10 @@ def setting(spark: SparkSession, name: str, default: str | None = None, required
 
 
 def salt_of(spark: SparkSession) -> str:
-    return setting(spark, "salt", required=True)
+    """The configured salt; it is also redacted from every plan the session prints."""
+    salt = setting(spark, "salt", required=True)
+    redact_salt_in_plans(spark, salt)
+    return salt
 
 
 def output_root(spark: SparkSession, job: str) -> str:
@@ -222,7 +226,9 @@ def publish_summary_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def salt_rotation_map(spark: SparkSession, raw_root: str) -> DataFrame:
-    return rekey.salt_rotation_map(raw_layer(spark, raw_root), salt_of(spark), setting(spark, "new_salt", required=True))
+    new_salt = setting(spark, "new_salt", required=True)
+    redact_salt_in_plans(spark, new_salt)
+    return rekey.salt_rotation_map(raw_layer(spark, raw_root), salt_of(spark), new_salt)
 
 
 def sql_hash_function(spark: SparkSession, raw_root: str) -> DataFrame:
