@@ -65,6 +65,7 @@ def output_root(spark: SparkSession, job: str) -> str:
 
 
 def raw_layer(spark: SparkSession, raw_root: str) -> RawLayer:
+    """The raw tables under ``raw_root``, read lazily with schema checks."""
     return RawLayer(spark, raw_root)
 
 
@@ -72,54 +73,67 @@ def raw_layer(spark: SparkSession, raw_root: str) -> RawLayer:
 
 
 def deidentify_customers(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Customers with both ids hashed, state and city kept exactly, zip prefix dropped."""
     return deidentify.deidentify_customers(raw_layer(spark, raw_root)["customers"], salt_of(spark))
 
 
 def deidentify_sellers(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Sellers with the id hashed, state and city kept, zip prefix dropped."""
     return deidentify.deidentify_sellers(raw_layer(spark, raw_root)["sellers"], salt_of(spark))
 
 
 def deidentify_products(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Products with the id hashed, measures kept, a weight band added, text lengths dropped."""
     return deidentify.deidentify_products(raw_layer(spark, raw_root)["products"], salt_of(spark))
 
 
 def category_translation_view(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The category translation table, unchanged (it holds no personal data)."""
     return deidentify.category_translation_view(raw_layer(spark, raw_root)["product_category_translation"])
 
 
 def deidentify_orders(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Orders with ids hashed, dates as months, on-time flag, delivery days and delivery band."""
     return deidentify.deidentify_orders(raw_layer(spark, raw_root)["shop_orders"], salt_of(spark))
 
 
 def deidentify_order_items(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Order items with ids hashed, shipping limit as a month, price and freight as bands and a share."""
     return deidentify.deidentify_order_items(raw_layer(spark, raw_root)["order_items"], salt_of(spark))
 
 
 def deidentify_order_payments(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Payments with the order id hashed and the amount replaced by value and instalment bands."""
     return deidentify.deidentify_order_payments(raw_layer(spark, raw_root)["order_payments"], salt_of(spark))
 
 
 def deidentify_order_reviews(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Reviews with ids hashed, free text replaced by presence flags, score banded, dates as months."""
     return deidentify.deidentify_order_reviews(raw_layer(spark, raw_root)["order_reviews"], salt_of(spark))
 
 
 def deidentify_geolocation(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Geolocation points truncated toward zero to one decimal, zip prefix dropped."""
     return deidentify.deidentify_geolocation(raw_layer(spark, raw_root)["geolocation"])
 
 
 def order_summary_wide(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The 32-column de-identified order summary joining all eight views (flagship job)."""
     return build_order_summary(raw_layer(spark, raw_root), salt_of(spark))
 
 
 def summary_row_count(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Rows of the wide summary, fan-out included, computed from per-key counts."""
     return quality.summary_row_count(raw_layer(spark, raw_root))
 
 
 def preview_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Any 20 rows of the wide summary, for inspection."""
     return preview(order_summary_wide(spark, raw_root), 20)
 
 
 def preview_customers_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Any 20 de-identified customers with state and city, for inspection."""
     return preview_customers(deidentify_customers(spark, raw_root), 20)
 
 
@@ -127,34 +141,42 @@ def preview_customers_job(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def _masked(spark: SparkSession, raw_root: str, table: str) -> DataFrame:
+    """One raw table masked by the sensitivity policy."""
     return apply_policy(raw_layer(spark, raw_root)[table], table, salt_of(spark))
 
 
 def policy_masked_customers(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Customers masked column by column from the sensitivity policy."""
     return _masked(spark, raw_root, "customers")
 
 
 def policy_masked_sellers(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Sellers masked by the sensitivity policy (only the hashed id is labelled)."""
     return _masked(spark, raw_root, "sellers")
 
 
 def policy_masked_products(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Products masked by the sensitivity policy: weight banded, text lengths dropped."""
     return _masked(spark, raw_root, "products")
 
 
 def policy_masked_orders(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Orders masked by the sensitivity policy: medium dates as months, low dates kept."""
     return _masked(spark, raw_root, "shop_orders")
 
 
 def policy_masked_order_items(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Order items masked by the sensitivity policy: amounts removed, limit date kept."""
     return _masked(spark, raw_root, "order_items")
 
 
 def policy_masked_order_payments(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Payments masked by the sensitivity policy: amount removed, instalments banded."""
     return _masked(spark, raw_root, "order_payments")
 
 
 def policy_masked_order_reviews(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Reviews masked by the sensitivity policy: text as presence flags, creation month."""
     return _masked(spark, raw_root, "order_reviews")
 
 
@@ -162,48 +184,58 @@ def policy_masked_order_reviews(spark: SparkSession, raw_root: str) -> DataFrame
 
 
 def geo_analytics(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Orders and average order payment per customer state, in its published types."""
     raw = raw_layer(spark, raw_root)
     return reports.geo_analytics(raw["shop_orders"], raw["customers"], raw["order_payments"])
 
 
 def product_reviews_analytics(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Scored reviews and average score per product category, in its published types."""
     raw = raw_layer(spark, raw_root)
     return reports.product_reviews_analytics(raw["order_reviews"], raw["order_items"], raw["products"])
 
 
 def logistics_delivery_analytics(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Average calendar days from purchase to delivery, one row with id 1."""
     return reports.logistics_delivery_analytics(raw_layer(spark, raw_root)["shop_orders"])
 
 
 def payment_type_analytics(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Transactions and average amount per payment type, in its published types."""
     return reports.payment_type_analytics(raw_layer(spark, raw_root)["order_payments"])
 
 
 def report_previews_job(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The first rows of each of the four reports, before they are published."""
     return report_previews(reports.report_frames(raw_layer(spark, raw_root)), 20)
 
 
 def report_contract_violations(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Every contract violation of the four computed reports, before any write."""
     return reports_job.report_contract_violations(raw_layer(spark, raw_root))
 
 
 def _published_store(spark: SparkSession, raw_root: str) -> TableStore:
+    """Publish the four reports to a fresh folder and return it, for jobs that read them back."""
     store = TableStore(root=output_root(spark, "reports"))
     reports_job.run_reports(raw_layer(spark, raw_root), store, setting(spark, "null_label")).collect()
     return store
 
 
 def run_reports(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Compute, check, conform and overwrite the four published reports; one status row each."""
     store = TableStore(root=output_root(spark, "reports"))
     result = reports_job.run_reports(raw_layer(spark, raw_root), store, setting(spark, "null_label"))
     return result
 
 
 def report_status(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Rows held by each published report and whether it has data (reports published first)."""
     return reports_job.report_status(spark, _published_store(spark, raw_root))
 
 
 def load_report(spark: SparkSession, raw_root: str) -> DataFrame:
+    """One published report read back by allow-listed name (default geo_analytics)."""
     name = setting(spark, "report", "geo_analytics")
     return reports_job.load_report(spark, _published_store(spark, raw_root), name)
 
@@ -212,26 +244,31 @@ def load_report(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def ingest_raw_layer(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Load the nine raw tables with schema checks, persist and register them as the raw layer."""
     return layer_jobs.ingest_raw_layer(spark, raw_root, output_root(spark, "raw"))
 
 
 def anonymize_layer(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Persist the eight de-identified views and the month-partitioned summary; rows per dataset."""
     return layer_jobs.anonymize_layer(raw_layer(spark, raw_root), salt_of(spark), output_root(spark, "anonymized"))
 
 
 def publish_summary_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Write the summary partitioned by purchase month, replacing only this run's months."""
     raw = raw_layer(spark, raw_root)
     target = os.path.join(output_root(spark, "summary"), "ecommerce_orders_summary")
     return layer_jobs.publish_summary_by_month(build_order_summary(raw, salt_of(spark)), raw["shop_orders"], target)
 
 
 def salt_rotation_map(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Old-salt to new-salt hash for every distinct id of each kind, to re-key published data."""
     new_salt = setting(spark, "new_salt", required=True)
     redact_salt_in_plans(spark, new_salt)
     return rekey.salt_rotation_map(raw_layer(spark, raw_root), salt_of(spark), new_salt)
 
 
 def sql_hash_function(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Register hash_id as a SQL function and pseudonymise customer ids from SQL text."""
     return rekey.sql_hash_function(spark, raw_layer(spark, raw_root)["customers"], salt_of(spark))
 
 
@@ -239,18 +276,22 @@ def sql_hash_function(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def entity_triples(spark: SparkSession, raw_root: str) -> DataFrame:
+    """De-identified entities of the nine ontology classes as typed triples."""
     return graph.entity_triples(raw_layer(spark, raw_root), salt_of(spark))
 
 
 def relationship_edges(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The nine ontology relationships between pseudonymised entities as distinct edges."""
     return graph.relationship_edges(raw_layer(spark, raw_root), salt_of(spark))
 
 
 def storefront_edges(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The three storefront relationships (buys, contains, reviews) as distinct edges."""
     return graph.storefront_edges(raw_layer(spark, raw_root), salt_of(spark))
 
 
 def entity_graph_components(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Connected components of the entity graph, labelled by their smallest node."""
     return graph.entity_graph_components(raw_layer(spark, raw_root), salt_of(spark))
 
 
@@ -258,12 +299,14 @@ def entity_graph_components(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def role_visible_geo_report(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The geography report rows the configured role is granted."""
     raw = raw_layer(spark, raw_root)
     report = reports.geo_analytics(raw["shop_orders"], raw["customers"], raw["order_payments"])
     return visible_rows(report, raw["role_grants"], setting(spark, "role", required=True), "customer_state")
 
 
 def role_visible_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    """The wide summary rows the configured role is granted, by customer state."""
     raw = raw_layer(spark, raw_root)
     summary = build_order_summary(raw, salt_of(spark))
     return visible_rows(summary, raw["role_grants"], setting(spark, "role", required=True), "customer_state")
@@ -273,31 +316,38 @@ def role_visible_summary(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Row counts of the eight raw marketplace tables, for a load check."""
     return quality.table_counts(raw_layer(spark, raw_root))
 
 
 def raw_key_violations(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Identifier values that are NULL, empty or repeated against each table's grain."""
     return quality.raw_key_violations(raw_layer(spark, raw_root))
 
 
 def referential_gaps(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per reference between raw tables, child rows with no parent row."""
     return quality.referential_gaps(raw_layer(spark, raw_root))
 
 
 def duplicate_raw_rows(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per raw table, rows that exactly repeat another row."""
     return quality.duplicate_raw_rows(raw_layer(spark, raw_root), tuple(RAW_SCHEMAS))
 
 
 def null_identifier_profile(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per identifier column, NULL and empty values (they share one pseudonym)."""
     return quality.null_identifier_profile(raw_layer(spark, raw_root))
 
 
 def quasi_identifier_group_sizes(spark: SparkSession, raw_root: str) -> DataFrame:
+    """(state, city) groups shared by fewer than k people: re-identification risk."""
     k = int(setting(spark, "k", "5"))
     return quality.quasi_identifier_group_sizes(raw_layer(spark, raw_root)["customers"], k)
 
 
 def leakage_check(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Raw ids or review text found verbatim in any string column of the de-identified layer."""
     return quality.leakage_check(raw_layer(spark, raw_root), salt_of(spark))
 
 
@@ -305,31 +355,37 @@ def leakage_check(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def monthly_geo_analytics(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Orders and average order payment per purchase month and customer state."""
     raw = raw_layer(spark, raw_root)
     return analytics.monthly_geo_analytics(raw["shop_orders"], raw["customers"], raw["order_payments"])
 
 
 def state_delivery_performance(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Delivered, on-time and late orders and mean delivery days per customer state."""
     raw = raw_layer(spark, raw_root)
     return analytics.state_delivery_performance(raw["shop_orders"], raw["customers"])
 
 
 def category_delivery_performance(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Items, mean delivery days and late share per product category."""
     raw = raw_layer(spark, raw_root)
     return analytics.category_delivery_performance(raw["order_items"], raw["products"], raw["shop_orders"])
 
 
 def seller_performance(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Items, orders, total price and mean review score per pseudonymised seller."""
     raw = raw_layer(spark, raw_root)
     return analytics.seller_performance(raw["order_items"], raw["order_reviews"], salt_of(spark))
 
 
 def state_flow_matrix(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Item counts from seller state to customer state."""
     raw = raw_layer(spark, raw_root)
     return analytics.state_flow_matrix(raw["order_items"], raw["shop_orders"], raw["customers"], raw["sellers"])
 
 
 def category_rating_english(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Review counts and mean rating per English category name."""
     raw = raw_layer(spark, raw_root)
     return analytics.category_rating_english(
         raw["order_reviews"], raw["order_items"], raw["products"], raw["product_category_translation"]
@@ -337,55 +393,67 @@ def category_rating_english(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def monthly_orders_by_status(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Order rows and distinct orders per purchase month and status."""
     return analytics.monthly_orders_by_status(raw_layer(spark, raw_root)["shop_orders"])
 
 
 def payment_installment_mix(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Payments, total and mean value per payment type and instalment band."""
     return analytics.payment_installment_mix(raw_layer(spark, raw_root)["order_payments"])
 
 
 def review_text_presence_by_score(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Reviews with a title or comment per score, with the sentiment band."""
     return analytics.review_text_presence_by_score(raw_layer(spark, raw_root)["order_reviews"])
 
 
 def review_response_days(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Answered reviews and mean hours to answer per sentiment band."""
     return analytics.review_response_days(raw_layer(spark, raw_root)["order_reviews"])
 
 
 def price_band_by_category(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Item counts per product category and price band."""
     raw = raw_layer(spark, raw_root)
     return analytics.price_band_by_category(raw["order_items"], raw["products"])
 
 
 def weight_band_freight_share(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Items and mean freight share of price per weight band."""
     raw = raw_layer(spark, raw_root)
     return analytics.weight_band_freight_share(raw["order_items"], raw["products"])
 
 
 def order_fanout_profile(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Orders per (items, payments, reviews) count, with the summary rows each yields."""
     raw = raw_layer(spark, raw_root)
     return analytics.order_fanout_profile(raw["shop_orders"], raw["order_items"], raw["order_payments"], raw["order_reviews"])
 
 
 def customer_repeat_orders(spark: SparkSession, raw_root: str) -> DataFrame:
+    """People per number of distinct orders placed."""
     raw = raw_layer(spark, raw_root)
     return analytics.customer_repeat_orders(raw["shop_orders"], raw["customers"])
 
 
 def delivery_days_comparison(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Elapsed 24-hour periods against calendar days per delivered order row."""
     return analytics.delivery_days_comparison(raw_layer(spark, raw_root)["shop_orders"], salt_of(spark))
 
 
 def approx_distinct_customers_by_state(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Customer rows and a sketch estimate of distinct people per state."""
     return analytics.approx_distinct_customers_by_state(raw_layer(spark, raw_root)["customers"])
 
 
 def approx_delivery_days_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Median and 90th percentile of delivery days per customer state."""
     raw = raw_layer(spark, raw_root)
     return analytics.approx_delivery_days_quantiles(raw["shop_orders"], raw["customers"])
 
 
 def approx_payment_value_quantiles(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of payment value per type."""
     return analytics.approx_payment_value_quantiles(raw_layer(spark, raw_root)["order_payments"])
 
 
@@ -398,6 +466,7 @@ def _table_files(raw_root: str, table: str) -> str:
 
 
 def stream_deidentify_orders(spark: SparkSession, raw_root: str) -> DataFrame:
+    """De-identify orders as a stream into an append-only sink; returns the sink."""
     base = output_root(spark, "stream-orders")
     sink = os.path.join(base, "orders")
     streaming.stream_deidentify(
@@ -407,6 +476,7 @@ def stream_deidentify_orders(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def stream_deidentify_reviews(spark: SparkSession, raw_root: str) -> DataFrame:
+    """De-identify reviews as a stream into an append-only sink; returns the sink."""
     base = output_root(spark, "stream-reviews")
     sink = os.path.join(base, "order_reviews")
     streaming.stream_deidentify(
@@ -416,6 +486,7 @@ def stream_deidentify_reviews(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def stream_payment_type_analytics(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Keep the payment-type report current from a payment stream; returns it."""
     base = output_root(spark, "stream-payments")
     store = TableStore(root=base)
     streaming.stream_payment_type_analytics(
@@ -425,6 +496,7 @@ def stream_payment_type_analytics(spark: SparkSession, raw_root: str) -> DataFra
 
 
 def stream_geo_analytics(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Keep the geography report current from three streams; returns it."""
     base = output_root(spark, "stream-geo")
     store = TableStore(root=base)
     sources = {t: _table_files(raw_root, t) for t in streaming.GEO_TABLES}
@@ -435,6 +507,7 @@ def stream_geo_analytics(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def stream_order_summary(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Keep the wide summary current from eight streams; returns it."""
     base = output_root(spark, "stream-summary")
     sink = os.path.join(base, "ecommerce_orders_summary")
     sources = {t: _table_files(raw_root, t) for t in streaming.SUMMARY_TABLES}
