@@ -3,7 +3,7 @@
 import pytest
 
 from veiled_orders.operators.access import visible_rows
-from veiled_orders.operators.policy import POLICY, apply_policy
+from veiled_orders.operators.policy import POLICY, annotate_sensitivity, apply_policy
 from veiled_orders.operators.quality import leakage_check
 from veiled_orders.sources.raw import RawLayer
 
@@ -19,6 +19,15 @@ def test_policy_levels_travel_in_metadata(spark, sf001):
     assert masked.count() == raw["order_reviews"].count()
 
 
+def test_raw_columns_carry_their_level(spark, sf001):
+    raw = RawLayer(spark, sf001)
+    annotated = annotate_sensitivity(raw["sellers"], "sellers")
+    assert {f.name: f.metadata["sensitivity"] for f in annotated.schema.fields} == {
+        "seller_id": "high", "seller_zip_code_prefix": "unlabelled", "seller_city": "unlabelled",
+        "seller_state": "unlabelled",
+    }
+
+
 def test_policy_decides_every_raw_column(spark, sf001):
     raw = RawLayer(spark, sf001)
     for table in POLICY:

@@ -7,9 +7,6 @@ with ``SparkContext.setCheckpointDir``).
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -31,7 +28,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         sc.setCheckpointDir(checkpoint_root(spark))
     return sc.getCheckpointDir()
 
-
-def run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint root for one run of one job."""
-    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
