@@ -366,6 +366,17 @@ def state_delivery_performance(spark: SparkSession, raw_root: str) -> DataFrame:
     return analytics.state_delivery_performance(raw["shop_orders"], raw["customers"])
 
 
+def monthly_delivery_performance(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Delivered, on-time and late orders, mean delivery days and late share per purchase month."""
+    return analytics.monthly_delivery_performance(raw_layer(spark, raw_root)["shop_orders"])
+
+
+def review_score_by_state(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Review rows and mean review score per customer state."""
+    raw = raw_layer(spark, raw_root)
+    return analytics.review_score_by_state(raw["order_reviews"], raw["shop_orders"], raw["customers"])
+
+
 def category_delivery_performance(spark: SparkSession, raw_root: str) -> DataFrame:
     """Items, mean delivery days and late share per product category."""
     raw = raw_layer(spark, raw_root)

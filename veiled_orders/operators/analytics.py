@@ -49,7 +49,7 @@ def monthly_geo_analytics(orders: DataFrame, customers: DataFrame, payments: Dat
     )
 
 
-def _delivery_measures(orders: DataFrame) -> DataFrame:
+def _delivery_measures(orders: DataFrame, **extra) -> DataFrame:
     days = elapsed_days(_PURCHASE, _DELIVERED)
     punctual = on_time(_DELIVERED, _ESTIMATED)
     return orders.select(
@@ -57,6 +57,7 @@ def _delivery_measures(orders: DataFrame) -> DataFrame:
         id_key("customer_id").alias("customer_key"),
         days.alias("delivery_days"),
         punctual.alias("punctual"),
+        *[expr.alias(name) for name, expr in extra.items()],
     )
 
 
@@ -90,6 +91,59 @@ def state_delivery_performance(orders: DataFrame, customers: DataFrame) -> DataF
     )
 
 
+def monthly_delivery_performance(orders: DataFrame) -> DataFrame:
+    """Per purchase month: order rows, delivered, on-time and late rows, mean delivery days and
+    the late share of judged rows, to follow delivery quality over time."""
+    measures = _delivery_measures(orders, purchase_month=to_month(_PURCHASE))
+    sums = _delivery_sums(measures, "purchase_month")
+    return sums.select(
+        "purchase_month",
+        F.col("n_rows").cast("bigint").alias("orders"),
+        F.col("n_delivered").cast("bigint").alias("delivered_orders"),
+        F.col("n_on_time").cast("bigint").alias("on_time_orders"),
+        F.col("n_late").cast("bigint").alias("late_orders"),
+        rounded_quotient(F.col("days_sum"), F.col("n_delivered"), 2, 0).alias("average_delivery_days"),
+        F.when(
+            F.col("n_on_time") + F.col("n_late") > 0,
+            F.col("n_late").cast("double") / (F.col("n_on_time") + F.col("n_late")).cast("double"),
+        ).alias("late_share"),
+    )
+
+
+def review_score_by_state(reviews: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Per customer state: review rows and the mean score, to compare satisfaction by region.
+
+    Each review joins (inner) every order row with its order id and (left) every customer row
+    of that order's customer; ids match with NULL read as ''. Reviews are reduced per order
+    key and orders per (order key, state) with weights before they meet.
+    """
+    per_order = reviews.groupBy(id_key("order_id").alias("order_key")).agg(
+        F.count(F.lit(1)).alias("n_reviews"),
+        F.count("review_score").alias("n_scores"),
+        F.sum(F.col("review_score").cast("bigint")).alias("score_sum"),
+    )
+    order_states = (
+        multiplicity(
+            orders, [id_key("order_id").alias("order_key"), id_key("customer_id").alias("customer_key")], "n"
+        )
+        .join(customer_states(customers), "customer_key", "left")
+        .groupBy("order_key", "customer_state")
+        .agg(F.sum(F.col("n") * left_weight("copies")).alias("w"))
+    )
+    w = F.col("w")
+    return (
+        order_states.join(per_order, "order_key")
+        .groupBy("customer_state")
+        .agg(
+            F.sum(F.col("n_reviews") * w).cast("bigint").alias("reviews"),
+            F.sum(F.col("n_scores") * w).cast("bigint").alias("scored_reviews"),
+            rounded_quotient(F.sum(F.col("score_sum") * w), F.sum(F.col("n_scores") * w), 2, 0).alias(
+                "average_score"
+            ),
+        )
+    )
+
+
 def category_delivery_performance(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Per raw product category: items sold, mean delivery days and the share of late deliveries.
 
