@@ -189,30 +189,29 @@ def seller_performance(items: DataFrame, reviews: DataFrame, salt: str) -> DataF
     """Per pseudonymised seller: items, distinct orders, total price and the mean review score
     of its orders (each review of each distinct order of the seller counts once).
 
-    Grouping is on the raw seller key, which is equivalent to grouping on its hash; the hash is
-    computed once per seller at the end.
+    Items are reduced once to (seller, order) pairs with their item count and price sum; the
+    pairs meet the per-order review sums and are then summed per seller. Grouping is on the raw
+    seller key, equivalent to grouping on its hash, which is computed once per seller at the end.
     """
-    keyed = items.select(
-        id_key("seller_id").alias("seller_key"), id_key("order_id").alias("order_key"), "price"
-    )
-    per_seller = keyed.groupBy("seller_key").agg(
-        F.count(F.lit(1)).alias("items"),
-        F.count_distinct("order_key").alias("orders"),
-        F.sum("price").alias("total_price"),
+    pairs = items.groupBy(id_key("seller_id").alias("seller_key"), id_key("order_id").alias("order_key")).agg(
+        F.count(F.lit(1)).alias("n_items"), F.sum("price").alias("price_sum")
     )
     review_stats = reviews.groupBy(id_key("order_id").alias("order_key")).agg(
         F.count("review_score").alias("n_scores"),
         F.sum(F.col("review_score").cast("bigint")).alias("score_sum"),
     )
-    seller_scores = (
-        keyed.select("seller_key", "order_key")
-        .distinct()
-        .join(review_stats, "order_key")
+    per_seller = (
+        pairs.join(review_stats, "order_key", "left")
         .groupBy("seller_key")
-        .agg(F.sum("n_scores").alias("n_scores"), F.sum("score_sum").alias("score_sum"))
+        .agg(
+            F.sum("n_items").alias("items"),
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("price_sum").alias("total_price"),
+            F.sum("n_scores").alias("n_scores"),
+            F.sum("score_sum").alias("score_sum"),
+        )
     )
-    joined = per_seller.join(seller_scores, "seller_key", "left")
-    return joined.select(
+    return per_seller.select(
         hash_id("seller_key", salt).alias("seller_id_hash"),
         F.col("items").cast("bigint").alias("items"),
         F.col("orders").cast("bigint").alias("orders"),
