@@ -57,6 +57,21 @@ def test_hot_key_split_gives_the_same_rows(spark, sf001, odd):
     assert split_fingerprint.exceptAll(plain_fingerprint).count() == 0
 
 
+def test_raw_key_plan_equals_the_views_plan(spark, sf001, odd):
+    small = RawLayer(spark, sf001)
+    views = deidentified_views(small, "s")
+    for hot_rows in (None, 3):
+        by_views = order_summary(views, hot_rows)
+        by_keys = build_order_summary(small, "s", hot_rows)
+        assert by_keys.schema == by_views.schema
+        assert by_keys.exceptAll(by_views).count() == 0 and by_views.exceptAll(by_keys).count() == 0
+    dirty = RawLayer(spark, odd)
+    fingerprint = ["order_id_hash", "product_id_hash", "seller_id_hash", "review_score"]
+    a = order_summary(deidentified_views(dirty, "s"), 1000).groupBy(*fingerprint).count()
+    b = build_order_summary(dirty, "s", 1000).groupBy(*fingerprint).count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_summary_count_matches_its_formula_on_dirty_tables(spark, odd):
     raw = RawLayer(spark, odd)
     assert summary_row_count(raw).first()[0] == build_order_summary(raw, "s").count()

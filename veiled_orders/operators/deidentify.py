@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veiled_orders.functions import (
@@ -68,24 +68,41 @@ def category_translation_view(raw: DataFrame) -> DataFrame:
     return raw.select("product_category_name", "product_category_name_english")
 
 
-def deidentify_orders(raw: DataFrame, salt: str) -> DataFrame:
-    """Hash ids, coarsen dates to months, and derive on-time flag, delivery days and band.
+def order_attributes() -> list[Column]:
+    """The de-identified non-identifier columns of an order row, in output order.
 
     "Delivered" is the customer delivery date; the carrier date is dropped. Delivery days are
     computed once and banded from that value.
     """
     days = elapsed_days("order_purchase_timestamp", "order_delivered_customer_date")
-    return raw.select(
-        hash_id("order_id", salt).alias("order_id_hash"),
-        hash_id("customer_id", salt).alias("customer_id_hash"),
-        "order_status",
+    return [
+        F.col("order_status"),
         to_month("order_purchase_timestamp").alias("purchase_month"),
         to_month("order_approved_at").alias("approved_month"),
         to_month("order_delivered_customer_date").alias("delivered_month"),
         to_month("order_estimated_delivery_date").alias("estimated_delivery_month"),
         on_time("order_delivered_customer_date", "order_estimated_delivery_date").alias("delivered_on_time"),
         days.alias("delivery_days"),
-    ).withColumn("delivery_time_range", DELIVERY_TIME_RANGE("delivery_days"))
+        DELIVERY_TIME_RANGE(days).alias("delivery_time_range"),
+    ]
+
+
+def deidentify_orders(raw: DataFrame, salt: str) -> DataFrame:
+    """Hash ids, coarsen dates to months, and derive on-time flag, delivery days and band."""
+    return raw.select(
+        hash_id("order_id", salt).alias("order_id_hash"),
+        hash_id("customer_id", salt).alias("customer_id_hash"),
+        *order_attributes(),
+    )
+
+
+def item_attributes() -> list[Column]:
+    """Price and freight of an order item as bands and a freight share (exact amounts dropped)."""
+    return [
+        PRICE_RANGE("price").alias("price_range"),
+        FREIGHT_RANGE("freight_value").alias("freight_range"),
+        freight_pct("freight_value", "price").alias("freight_percentage_of_price"),
+    ]
 
 
 def deidentify_order_items(raw: DataFrame, salt: str) -> DataFrame:
@@ -96,9 +113,7 @@ def deidentify_order_items(raw: DataFrame, salt: str) -> DataFrame:
         hash_id("product_id", salt).alias("product_id_hash"),
         hash_id("seller_id", salt).alias("seller_id_hash"),
         to_month("shipping_limit_date").alias("shipping_limit_month"),
-        PRICE_RANGE("price").alias("price_range"),
-        FREIGHT_RANGE("freight_value").alias("freight_range"),
-        freight_pct("freight_value", "price").alias("freight_percentage_of_price"),
+        *item_attributes(),
     )
 
 
@@ -109,22 +124,36 @@ def deidentify_order_payments(raw: DataFrame, salt: str) -> DataFrame:
         "payment_sequential",
         "payment_type",
         "payment_installments",
+        *payment_bands(),
+    )
+
+
+def payment_bands() -> list[Column]:
+    """The payment amount and instalments as bands."""
+    return [
         PAYMENT_VALUE_RANGE("payment_value").alias("payment_value_range"),
         INSTALLMENT_RANGE("payment_installments").alias("installment_range"),
-    )
+    ]
 
 
-def deidentify_order_reviews(raw: DataFrame, salt: str) -> DataFrame:
-    """Hash ids, replace free text by presence flags, band the score, coarsen both dates to months."""
-    return raw.select(
-        hash_id("review_id", salt).alias("review_id_hash"),
-        hash_id("order_id", salt).alias("order_id_hash"),
-        "review_score",
+def review_attributes() -> list[Column]:
+    """A review's score, text presence flags, sentiment band and months, in output order."""
+    return [
+        F.col("review_score"),
         has_text("review_comment_title").alias("has_review_title"),
         has_text("review_comment_message").alias("has_review_comment"),
         REVIEW_SENTIMENT("review_score").alias("review_sentiment_category"),
         to_month("review_creation_date").alias("review_creation_month"),
         to_month("review_answer_timestamp").alias("review_answer_month"),
+    ]
+
+
+def deidentify_order_reviews(raw: DataFrame, salt: str) -> DataFrame:
+    """Hash ids, replace free text by presence flags, band the score, coarsen both dates to months."""
+    return raw.select(
+        hash_id("review_id", salt).alias("review_id_hash"),
+        hash_id("order_id", salt).alias("order_id_hash"),
+        *review_attributes(),
     )
 
 
