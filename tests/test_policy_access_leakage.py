@@ -59,6 +59,7 @@ def test_no_leak_in_the_layer_and_a_planted_leak_is_found(spark, sf001):
     raw = dict(RawLayer(spark, sf001))
     assert leakage_check(raw, "s").count() == 0
     customers = raw["customers"]
+    # A leak planted on purpose for the test: raw customer ids copied into the city column.
     raw["customers"] = customers.withColumn("customer_city", customers["customer_id"])
     found = {(r.dataset, r.column_name): r.leaked_rows for r in leakage_check(raw, "s").collect()}
     assert ("customers", "customer_city") in found and ("ecommerce_orders_summary", "customer_city") in found

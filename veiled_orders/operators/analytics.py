@@ -93,7 +93,7 @@ def state_delivery_performance(orders: DataFrame, customers: DataFrame) -> DataF
 
 def monthly_delivery_performance(orders: DataFrame) -> DataFrame:
     """Per purchase month: order rows, delivered, on-time and late rows, mean delivery days and
-    the late share of judged rows, to follow delivery quality over time."""
+    the late share of rows on time or late, to follow delivery quality over time."""
     measures = _delivery_measures(orders, purchase_month=to_month(_PURCHASE))
     sums = _delivery_sums(measures, "purchase_month")
     return sums.select(
@@ -173,13 +173,13 @@ def category_delivery_performance(items: DataFrame, products: DataFrame, orders:
             "average_delivery_days"
         ),
         F.sum(F.col("n_late") * w).alias("late"),
-        F.sum((F.col("n_on_time") + F.col("n_late")) * w).alias("judged"),
+        F.sum((F.col("n_on_time") + F.col("n_late")) * w).alias("decided"),
     )
     return agg.select(
         "product_category_name",
         F.col("items").cast("bigint").alias("items"),
         "average_delivery_days",
-        F.when(F.col("judged") > 0, F.col("late").cast("double") / F.col("judged").cast("double")).alias(
+        F.when(F.col("decided") > 0, F.col("late").cast("double") / F.col("decided").cast("double")).alias(
             "late_share"
         ),
     )
