@@ -11,6 +11,7 @@ conf key                                 environment variable        meaning
 ``spark.veiled_orders.new_salt``         ``VEILED_ORDERS_NEW_SALT``  target salt of a salt rotation
 ``spark.veiled_orders.role``             ``VEILED_ORDERS_ROLE``      role for row filtering
 ``spark.veiled_orders.null_label``       ``VEILED_ORDERS_NULL_LABEL``  label for NULL report keys
+``spark.veiled_orders.report``           ``VEILED_ORDERS_REPORT``    report read by load_report
 ``spark.veiled_orders.k``                ``VEILED_ORDERS_K``         group-size threshold (default 5)
 ``spark.veiled_orders.output_root``      ``VEILED_ORDERS_OUTPUT_ROOT``  where jobs write; default a new
                                                                      folder under the checkpoint dir
