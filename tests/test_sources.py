@@ -70,3 +70,14 @@ def test_csv_round_trip_keeps_values(spark, sf001, scratch):
         f.write("o2,not-a-number,p1,s1,2024-01-02 10:00:00,10.50,1.25\n")
     with pytest.raises(Exception):
         ingest_csv(spark, items, "order_items").collect()
+
+
+def test_registering_a_layer_resets_its_namespace(spark):
+    from veiled_orders.sources.raw import register_layer
+
+    df = spark.range(3)
+    register_layer({"a": df, "b": df}, "ns")
+    register_layer({"b": df, "c": df}, "ns")
+    names = {t.name for t in spark.catalog.listTables() if t.isTemporary}
+    assert {"ns_b", "ns_c"} <= names and "ns_a" not in names
+    assert spark.table("ns_c").count() == 3

@@ -94,7 +94,15 @@ def load_raw_layer(spark: SparkSession, root: str, tables: Iterable[str] = RAW_L
 
 
 def register_layer(frames: Mapping[str, DataFrame], prefix: str) -> list[str]:
-    """Replace temporary views ``<prefix>_<name>`` for every frame so SQL text can query them."""
+    """Reset the namespace ``<prefix>_*``: views ``<prefix>_<name>`` are replaced for every frame
+    and earlier views of that namespace not in ``frames`` are dropped, so SQL text sees exactly
+    this layer."""
+    if frames:
+        spark = next(iter(frames.values())).sparkSession
+        wanted = {f"{prefix}_{name}" for name in frames}
+        for table in spark.catalog.listTables():
+            if table.isTemporary and table.name.startswith(prefix + "_") and table.name not in wanted:
+                spark.catalog.dropTempView(table.name)
     names = []
     for name, df in frames.items():
         view = f"{prefix}_{name}"
