@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veiled_orders.llm import byte_tokens, exact_dedup, packing, pieces, sharding, token_counts, token_files, toxicity
+from veiled_orders.llm import byte_tokens, exact_dedup, packing, pieces, sharding, shingle_join, token_counts, token_files, toxicity
 from veiled_orders.storage import checkpoint_root
 
 SEQUENCE_TOKENS = 2048
@@ -95,3 +95,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score(corpus, toxicity_model(spark, corpus, folder))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its near-duplicate class by five-word shingles at 3/4 similarity."""
+    return shingle_join.near_duplicates(documents(spark, folder))
