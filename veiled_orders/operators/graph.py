@@ -184,65 +184,59 @@ def entity_triples(raw: Mapping[str, DataFrame], salt: str, include_locations: b
     return _union(frames).distinct()
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 200, steps_per_round: int = 2) -> DataFrame:
-    """Connected components of an undirected graph given as (src, dst) rows.
-
-    Output: one row per node with ``component``, the smallest node string (UTF-8 byte order) of
-    its component. Each round, every node takes the smallest label offered by its neighbours
-    (min-label propagation) and then its new label's own label (pointer jumping, which
-    shortens long chains); ``steps_per_round`` such steps run between checkpoints. Both steps
-    keep every label inside its component and at or below the node, so at the fixpoint every
-    node carries its component's minimum. The minimum per
-    node is a partial aggregate, so a hub node with millions of neighbours is combined before
-    the shuffle. Each round's labels are checkpointed to the shared checkpoint folder, so
-    lineage stays one round long and a lost executor costs at most one round; the change flag
-    is counted on the checkpointed rows.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components of an undirected graph given as (src, dst) rows of any one type.
+
+    Output: one row per node with ``component``, the smallest node of its component (for
+    strings, in UTF-8 byte order). Rows with a NULL end are no edges; a node may link to itself.
+
+    The graph is contracted round by round. Every node joins its neighbour with the smallest
+    hash, or stays if its own is smaller; edges are then redrawn between what remains, and edges
+    inside a merged node vanish. Each round draws new hashes, so chains shrink by a constant
+    factor as stars do, and the loop ends when no edge is left. Then the merges are followed
+    back, last round first. No step groups or joins rows by the component they belong to: keys
+    are single nodes, and a hub's neighbours are reduced before the shuffle. Each round is
+    checkpointed to the shared folder, and rounds shrink, so all of them together take a small
+    multiple of the edges.
     """
     ensure_checkpoint_dir(edges.sparkSession)
-
-    def persisted(df: DataFrame) -> DataFrame:
-        """Checkpoint ``df`` to the shared folder, computing it once: the checkpoint job
-        reads the cached rows instead of recomputing the round."""
-        cached = df.persist()
-        reliable = cached.checkpoint()
-        cached.unpersist()
-        return reliable
-
-    pairs = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    adjacency = persisted(
-        pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-    )
-    nodes = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node"))).distinct()
-    labels = persisted(nodes.select("node", F.col("node").alias("component")))
-    def step(current: DataFrame) -> DataFrame:
-        """One propagation over the edges followed by one pointer jump."""
-        offered = (
-            adjacency.join(current.select(F.col("node").alias("src"), F.col("component").alias("offer")), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("offer").alias("offer"))
-        )
-        proposed = current.join(offered, "node", "left").select(
-            "node", F.least("component", F.coalesce("offer", "component")).alias("proposed")
+    given = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    links = given.where("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct().checkpoint()
+    merges: list[tuple[DataFrame, DataFrame]] = []
+    smallest: DataFrame | None = None  # of the given nodes behind each remaining one
+    while links.take(1):
+        seed = F.lit(len(merges))
+
+        def ranked(node: str) -> Column:
+            return F.struct(F.xxhash64(node, seed).alias("rank"), F.col(node).alias("node"))
+
+        both = links.select(F.col("src").alias("node"), ranked("dst").alias("other")).unionByName(
+            links.select(F.col("dst").alias("node"), ranked("src").alias("other"))
         )
-        parents = proposed.select(F.col("node").alias("parent"), F.col("proposed").alias("grandparent"))
-        return proposed.join(parents, F.col("proposed") == F.col("parent"), "left").select(
-            "node", F.least("proposed", F.coalesce("grandparent", "proposed")).alias("component")
-        )
-
-    for _ in range(max_iterations):
-        advanced = labels
-        for _ in range(steps_per_round):
-            advanced = step(advanced)
-        compared = advanced.join(labels.withColumnRenamed("component", "previous"), "node").withColumn(
-            "changed", F.col("component") < F.col("previous")
+        nearest = both.groupBy("node").agg(F.min("other").alias("other"))
+        merged = nearest.select("node", F.least("other", ranked("node"))["node"].alias("into")).checkpoint()
+        behind = merged.withColumn("smallest", F.col("node")) if smallest is None else merged.join(smallest, "node")
+        smallest = behind.groupBy(F.col("into").alias("node")).agg(F.min("smallest").alias("smallest")).checkpoint()
+        merges.append((merged, smallest))
+        links = (
+            links.join(merged.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
+            .join(merged.select(F.col("node").alias("dst"), F.col("into").alias("b")), "dst")
+            .where("a != b")
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+            .distinct()
+            .checkpoint()
         )
-        checked = persisted(compared.drop("previous"))
-        labels = checked.select("node", "component")
-        if checked.where("changed").limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+    nodes = given.select(F.col("src").alias("node")).unionByName(given.select(F.col("dst").alias("node"))).distinct()
+    found: DataFrame | None = None
+    for merged, smallest in reversed(merges):
+        # What remained after the round: part of a later merge, or a whole component.
+        after = smallest.withColumnRenamed("smallest", "component")
+        if found is not None:
+            after = smallest.join(found, "node", "left").select("node", F.coalesce("component", "smallest").alias("component"))
+        found = merged.join(after.withColumnRenamed("node", "into"), "into").select("node", "component")
+    if found is None:
+        return nodes.select("node", F.col("node").alias("component"))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def entity_graph_components(raw: Mapping[str, DataFrame], salt: str) -> DataFrame:
