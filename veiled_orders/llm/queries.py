@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veiled_orders.llm import byte_tokens, exact_dedup, packing, pieces, sharding, shingle_join, token_counts, token_files, toxicity
+from veiled_orders.llm import byte_tokens, exact_dedup, fuzzy_lines, packing, pieces, sharding, shingle_join, spot_signatures, token_counts, token_files, toxicity
 from veiled_orders.storage import checkpoint_root
 
 SEQUENCE_TOKENS = 2048
@@ -42,8 +42,13 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents cut and packed into sequences of at most 2,048 tokens, with a checksum of each piece's ids."""
-    encoded = byte_tokens.encode(documents(spark, folder), tokenizer("byte_bpe_50k.json"), end_id=1)
+    """All documents packed into training sequences."""
+    return pack_documents(documents(spark, folder))
+
+
+def pack_documents(corpus: DataFrame) -> DataFrame:
+    """``corpus`` cut and packed into sequences of at most 2,048 tokens, with a checksum of each piece's ids."""
+    encoded = byte_tokens.encode(corpus, tokenizer("byte_bpe_50k.json"), end_id=1)
     cut = packing.cut_into_pieces(encoded, SEQUENCE_TOKENS)
     return packing.pack(cut.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), SEQUENCE_TOKENS)
 
@@ -100,3 +105,31 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its near-duplicate class by five-word shingles at 3/4 similarity."""
     return shingle_join.near_duplicates(documents(spark, folder))
+
+
+def near_equal_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of every document, with its group of near-equal lines and whether it stays."""
+    return fuzzy_lines.mark_lines(documents(spark, folder))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and of an edited text, with their likeness.
+
+    The edited text has the last half of its characters replaced by the start of the next
+    document. The next document's likeness shows what unrelated texts have in common.
+    """
+    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spot_signatures.with_next(documents(spark, folder), ranges)
+    length = F.char_length("text")
+    half = F.floor(length / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
+    rows = rows.withColumn("edited", edited).withColumn("edited_signatures", spot_signatures.signatures(F.col("edited")))
+    return rows.select(
+        "doc_id",
+        length.cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        spot_signatures.fingerprint(F.col("signatures")).alias("fingerprint"),
+        spot_signatures.fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
+        spot_signatures.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
+        spot_signatures.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"),
+    )
