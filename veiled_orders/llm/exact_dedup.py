@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from veiled_orders.storage import checkpoint_root
 
+#: Places of the table that picks texts to compare; more groups than places cost time only.
+FILTER_PLACES = 1 << 20
+
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
@@ -69,8 +72,13 @@ def mark_copies(documents: DataFrame, digest: Callable[[Column], Column] = sha25
     rows = landed.select("document", "digest", locator.alias("content"))
     marked = rows.join(state, "digest")
 
-    # Full bytes of every hit against the copy that stays.
-    hits = marked.where("group_size > 1").select("digest", text.alias("text"), (F.col("content") == F.col("keep.content")).alias("kept"))
+    # Full bytes of every hit against the copy that stays. Only texts that may be hits are shuffled:
+    # a small table of hashed digests, of a fixed size at most, picks them as they are read.
+    hit = state.where("group_size > 1")
+    place = F.pmod(F.xxhash64("digest"), F.lit(FILTER_PLACES)).alias("place")
+    may_hit = landed.select("digest", text.alias("text"), locator.alias("content"), place)
+    may_hit = may_hit.join(F.broadcast(hit.select(place).distinct()), "place", "left_semi").select("digest", "text", "content")
+    hits = may_hit.join(hit, "digest").select("digest", "text", (F.col("content") == F.col("keep.content")).alias("kept"))
     staying = hits.where("kept").select("digest", F.col("text").alias("staying"))
     differing = hits.where("NOT kept").join(staying, "digest").where("text != staying").select("digest").distinct()
     result = marked.select(
