@@ -13,14 +13,17 @@ import struct
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from veiled_orders.llm.batches import map_column, texts
 
-#: Words a worker remembers before it starts afresh; bounds its memory to about 100 MB.
-REMEMBERED_WORDS = 400_000
+#: Words a worker remembers before it starts afresh; bounds its memory to about 300 MB.
+REMEMBERED_WORDS = 700_000
 
+#: What the pre-tokenizer of byte-level vocabularies cuts text into.
+_PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: White space other than the space and the line feed.
 _RARE_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
@@ -40,12 +43,38 @@ def words_of(text: str) -> list[str]:
     return text.split(" ")
 
 
+class PieceIds(dict):
+    """The ids of what the library's pre-tokenizer cuts words into, as little-endian 32-bit integers."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.model = tokenizer.model
+        # A byte is written as the character of its code if that is printable, else as one from 256 on.
+        plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+        others = iter(range(0x100, 0x200))
+        self.letters = {byte: byte if byte in plain else next(others) for byte in range(256)}
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
+        ids = self[piece] = struct.pack(f"<{len(tokens)}I", *[token.id for token in tokens])
+        return ids
+
+
 class WordIds(dict):
-    """A word's ids, as little-endian unsigned 32-bit integers, with the space before the word."""
+    """A word's ids, as little-endian unsigned 32-bit integers, with the space before the word.
+
+    Words that differ in punctuation or line feeds share most of their pieces, so a new word is
+    first cut into these. Words with special strings or rare white space go to the library whole.
+    """
 
     def __init__(self, tokenizer_path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.pieces = PieceIds(self.tokenizer)
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([*special, f"[{''.join(_RARE_SPACE)}]"]))
 
     def packed(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -54,7 +83,13 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[word] = self.packed(" " + word)
+        if word.isalpha():
+            ids = self.pieces[" " + word]
+        elif self.whole.search(word):
+            ids = self.packed(" " + word)
+        else:
+            ids = b"".join(map(self.pieces.__getitem__, _PIECES.findall(" " + word)))
+        self[word] = ids
         return ids
 
     def of_text(self, text: str) -> bytes:

@@ -25,8 +25,7 @@ def _ids_per_word(ids: np.ndarray, room: np.ndarray) -> np.ndarray:
         count = int(COUNTS[number])
         if count > len(ids):
             break
-        half = max(c for c in widest if 2 * c >= count)
-        half = min((c for c in widest if 2 * c >= count), default=half)
+        half = min(c for c in widest if 2 * c >= count)
         known = widest[half]
         last = count - half
         widest[count] = np.maximum(known[: len(ids) - count + 1], known[last : last + len(ids) - count + 1])
@@ -47,7 +46,7 @@ def encode(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray
     while place < len(step):
         starts.append(place)
         place += step[place]
-    starts = np.array(starts, np.int64)
+    starts = np.fromiter(starts, np.int64, len(starts))
     chosen = selector[starts]
     words = chosen.astype(np.uint64) << np.uint64(60)
     for number in np.unique(chosen).tolist():
@@ -56,8 +55,10 @@ def encode(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray
             escapes = ids[starts[at]]
             words[at] |= np.arange(len(at), dtype=np.uint64)
             continue
+        own, of = words[at], starts[at]
         for k in range(COUNTS[number]):
-            words[at] |= ids[starts[at] + k] << np.uint64(k * WIDTHS[number])
+            own |= ids[of + k] << np.uint64(k * WIDTHS[number])
+        words[at] = own
     per_sequence = np.diff(np.searchsorted(starts, np.concatenate([[0], ends])))
     return words, per_sequence, escapes if (chosen == 0).any() else np.empty(0, np.uint64)
 
@@ -68,18 +69,27 @@ def block_starts(words: np.ndarray) -> np.ndarray:
     return (np.cumsum(counts) - counts)[::BLOCK]
 
 
-def decode(words: np.ndarray, starts: np.ndarray, escapes: np.ndarray) -> np.ndarray:
-    """The ids of one sequence, or of consecutive whole blocks of it with their own ``starts``."""
-    selector = (words >> np.uint64(60)).astype(np.int64)
+def decode(words: np.ndarray, lengths: np.ndarray, starts: np.ndarray, escapes: np.ndarray) -> np.ndarray:
+    """The ids of whole blocks: their ``words``, the words of each block, and where its ids go."""
+    selector = (words >> np.uint64(60)).astype(np.uint8)
     counts = COUNTS[selector]
     before = np.cumsum(counts) - counts
-    block = np.arange(len(words)) // BLOCK
-    place = (starts - starts[:1])[block] + before - before[::BLOCK][block]
+    place = before + np.repeat(starts - before[np.cumsum(lengths) - lengths], lengths)
     ids = np.empty(int(counts.sum()), np.uint64)
-    for number in np.unique(selector).tolist():
+    for number in np.flatnonzero(np.bincount(selector)).tolist():
         at = np.flatnonzero(selector == number)
+        own, to = words[at], place[at]
+        mask = np.uint64((1 << int(WIDTHS[number])) - 1)
         for k in range(COUNTS[number]):
-            ids[place[at] + k] = words[at] >> np.uint64(k * WIDTHS[number]) & np.uint64((1 << int(WIDTHS[number])) - 1)
+            ids[to + k] = own >> np.uint64(k * WIDTHS[number]) & mask
         if number == 0:
-            ids[place[at]] = escapes[ids[place[at]].astype(np.int64)]
+            ids[to] = escapes[ids[to].astype(np.int64)]
     return ids
+
+
+def block_lengths(words: np.ndarray) -> np.ndarray:
+    """Words of each block of sequences that have so many ``words``."""
+    blocks = -(-words // BLOCK)
+    lengths = np.full(blocks.sum(), BLOCK, np.int64)
+    lengths[np.cumsum(blocks)[words > 0] - 1] = (words - (blocks - 1) * BLOCK)[words > 0]
+    return lengths

@@ -61,6 +61,12 @@ def write_ids(documents: DataFrame, tokenizer_path: str, end_id: int, path: str)
     ordered.mapInArrow(coded, schema).write.parquet(path)
 
 
+def _decoded(words: bytes, starts: np.ndarray, escapes: bytes, n_words: np.ndarray | None = None) -> bytes:
+    """Packed 32-bit ids of the blocks of one document, or of several with ``n_words`` words each."""
+    lengths = simple8b.block_lengths(np.array([len(words) // 8]) if n_words is None else n_words)
+    return simple8b.decode(np.frombuffer(words, "<u8"), lengths, starts, np.frombuffer(escapes, "<u8")).astype("<u4").tobytes()
+
+
 def read_ids(spark: SparkSession, path: str) -> DataFrame:
     """The documents of :func:`write_ids`: ``doc_id``, ``start`` (ids of all documents before it),
     ``n_tokens`` and ``ids`` (packed little-endian unsigned 32-bit integers)."""
@@ -69,11 +75,17 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [
-                simple8b.decode(np.frombuffer(words, "<u8"), np.array(starts), np.frombuffer(escapes, "<u8")).astype("<u4").tobytes()
-                for words, starts, escapes in zip(*(batch.column(i).to_pylist() for i in (4, 5, 6)))
-            ]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(ids, pa.binary())], names=schema.names)
+            for some in (batch.slice(i, TOGETHER) for i in range(0, batch.num_rows, TOGETHER)):
+                words, starts, escapes = (some.column(i).to_pylist() for i in (4, 5, 6))
+                n_tokens = some.column(3).to_numpy()
+                if any(escapes):  # places of escaped values count from each row's own list
+                    ids = [_decoded(w, np.array(s), e) for w, s, e in zip(words, starts, escapes)]
+                else:
+                    blocks = np.concatenate([np.array(s) + first for s, first in zip(starts, np.cumsum(n_tokens) - n_tokens)])
+                    every = _decoded(b"".join(words), blocks, b"", np.array([len(w) // 8 for w in words]))
+                    ends = (np.cumsum(n_tokens) * 4).tolist()
+                    ids = [every[end - 4 * n : end] for end, n in zip(ends, n_tokens.tolist())]
+                yield pa.RecordBatch.from_arrays([*some.columns[:4], pa.array(ids, pa.binary())], names=schema.names)
 
     columns = ["doc_id", "part", "first", "n_tokens", "words", "block_starts", "escapes"]
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("ids_in_part"))  # a row per written partition
