@@ -16,7 +16,7 @@ from veiled_orders.functions.bands import (
 )
 from veiled_orders.functions.hashing import hash_id, id_key, redact_salt_in_plans, register_hash_function, require_salt
 from veiled_orders.functions.numeric import freight_pct, rounded_mean, rounded_quotient
-from veiled_orders.functions.temporal import calendar_days, elapsed_days, on_time, to_month
+from veiled_orders.functions.temporal import calendar_days, elapsed_days, elapsed_seconds, on_time, to_month
 from veiled_orders.functions.text import has_text
 
 __all__ = [
@@ -30,6 +30,7 @@ __all__ = [
     "REVIEW_SENTIMENT",
     "calendar_days",
     "elapsed_days",
+    "elapsed_seconds",
     "freight_pct",
     "has_text",
     "hash_id",

@@ -20,7 +20,14 @@ def to_month(c: ColumnOrName) -> Column:
 def elapsed_days(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole 24-hour periods from ``start`` to ``end``, truncated toward zero (negative when
     ``end`` comes first); NULL if either is NULL. 1 March 23:00 to 5 March 01:00 is 3."""
-    return F.timestamp_diff("DAY", as_col(start), as_col(end)).cast("int")
+    return F.extract(F.lit("DAY"), as_col(end) - as_col(start)).cast("int")
+
+
+def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole seconds from ``start`` to ``end``, truncated toward zero; NULL if either is NULL."""
+    between = as_col(end) - as_col(start)
+    parts = (("DAY", 86_400), ("HOUR", 3_600), ("MINUTE", 60), ("SECOND", 1))
+    return sum(F.extract(F.lit(part), between) * seconds for part, seconds in parts).cast("bigint")
 
 
 def calendar_days(start: ColumnOrName, end: ColumnOrName) -> Column:

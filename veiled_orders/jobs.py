@@ -13,8 +13,10 @@ conf key                                 environment variable        meaning
 ``spark.veiled_orders.null_label``       ``VEILED_ORDERS_NULL_LABEL``  label for NULL report keys
 ``spark.veiled_orders.report``           ``VEILED_ORDERS_REPORT``    report read by load_report
 ``spark.veiled_orders.k``                ``VEILED_ORDERS_K``         group-size threshold (default 5)
-``spark.veiled_orders.output_root``      ``VEILED_ORDERS_OUTPUT_ROOT``  where jobs write; default a new
-                                                                     folder under the checkpoint dir
+``spark.veiled_orders.output_root``      ``VEILED_ORDERS_OUTPUT_ROOT``  where jobs write, each to a folder of
+                                                                     its own that later runs overwrite
+                                                                     or resume; default a new folder
+                                                                     per run under the checkpoint dir
 ======================================  ==========================  ==============================
 
 Jobs that write return what they wrote, read back from the written files.
@@ -59,10 +61,12 @@ def salt_of(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession, job: str) -> str:
-    """A fresh folder for this run of ``job``: under the configured output root, or else under
-    the cluster's shared checkpoint folder."""
-    base = setting(spark, "output_root") or os.path.join(checkpoint_root(spark), "veiled_orders")
-    return os.path.join(base, f"{job}-{uuid.uuid4().hex}")
+    """The folder of ``job``: the same for every run under the configured output root, or else a
+    new one in the cluster's shared checkpoint folder."""
+    base = setting(spark, "output_root")
+    if base:
+        return os.path.join(base, job)
+    return os.path.join(checkpoint_root(spark), "veiled_orders", f"{job}-{uuid.uuid4().hex}")
 
 
 def raw_layer(spark: SparkSession, raw_root: str) -> RawLayer:
@@ -184,26 +188,40 @@ def policy_masked_order_reviews(spark: SparkSession, raw_root: str) -> DataFrame
 # ---- the four reports and their publication ---------------------------------------------
 
 
+def _published(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    """Overwrite the table of ``report`` if its rows are valid, and return the computed rows.
+
+    Without a NULL label a report with a NULL key isn't written; its rows are returned all the
+    same, the NULL group included.
+    """
+    store = TableStore(root=output_root(spark, "reports"))
+    reports_job.publish_report(name, report, store, setting(spark, "null_label"))
+    return report
+
+
 def geo_analytics(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Orders and average order payment per customer state, in its published types."""
+    """Orders and average order payment per customer state, published and returned."""
     raw = raw_layer(spark, raw_root)
-    return reports.geo_analytics(raw["shop_orders"], raw["customers"], raw["order_payments"])
+    return _published(spark, "geo_analytics", reports.geo_analytics(raw["shop_orders"], raw["customers"], raw["order_payments"]))
 
 
 def product_reviews_analytics(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Scored reviews and average score per product category, in its published types."""
+    """Scored reviews and average score per product category, published and returned."""
     raw = raw_layer(spark, raw_root)
-    return reports.product_reviews_analytics(raw["order_reviews"], raw["order_items"], raw["products"])
+    report = reports.product_reviews_analytics(raw["order_reviews"], raw["order_items"], raw["products"])
+    return _published(spark, "product_reviews_analytics", report)
 
 
 def logistics_delivery_analytics(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Average calendar days from purchase to delivery, one row with id 1."""
-    return reports.logistics_delivery_analytics(raw_layer(spark, raw_root)["shop_orders"])
+    """Average calendar days from purchase to delivery, one row with id 1, published and returned."""
+    report = reports.logistics_delivery_analytics(raw_layer(spark, raw_root)["shop_orders"])
+    return _published(spark, "logistics_delivery_analytics", report)
 
 
 def payment_type_analytics(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Transactions and average amount per payment type, in its published types."""
-    return reports.payment_type_analytics(raw_layer(spark, raw_root)["order_payments"])
+    """Transactions and average amount per payment type, published and returned."""
+    report = reports.payment_type_analytics(raw_layer(spark, raw_root)["order_payments"])
+    return _published(spark, "payment_type_analytics", report)
 
 
 def report_previews_job(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -216,10 +234,14 @@ def report_contract_violations(spark: SparkSession, raw_root: str) -> DataFrame:
     return reports_job.report_contract_violations(raw_layer(spark, raw_root))
 
 
-def _published_store(spark: SparkSession, raw_root: str) -> TableStore:
-    """Publish the four reports to a fresh folder and return it, for jobs that read them back."""
+def _published_store(spark: SparkSession, raw_root: str, *names: str) -> TableStore:
+    """The published reports: those under the configured output root as they are, or else the
+    named ones, published to a new folder first."""
     store = TableStore(root=output_root(spark, "reports"))
-    reports_job.run_reports(raw_layer(spark, raw_root), store, setting(spark, "null_label")).collect()
+    if not setting(spark, "output_root"):
+        for name, report in reports.report_frames(raw_layer(spark, raw_root)).items():
+            if name in names:
+                reports_job.publish_report(name, report, store, setting(spark, "null_label"))
     return store
 
 
@@ -231,14 +253,14 @@ def run_reports(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def report_status(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Rows held by each published report and whether it has data (reports published first)."""
-    return reports_job.report_status(spark, _published_store(spark, raw_root))
+    """Rows held by each published report and whether it has data."""
+    return reports_job.report_status(spark, _published_store(spark, raw_root, *reports_job.REPORT_NAMES))
 
 
 def load_report(spark: SparkSession, raw_root: str) -> DataFrame:
     """One published report read back by allow-listed name (default geo_analytics)."""
     name = setting(spark, "report", "geo_analytics")
-    return reports_job.load_report(spark, _published_store(spark, raw_root), name)
+    return reports_job.load_report(spark, _published_store(spark, raw_root, name), name)
 
 
 # ---- persisted layers -------------------------------------------------------------------

@@ -17,6 +17,7 @@ from veiled_orders.functions import (
     REVIEW_SENTIMENT,
     calendar_days,
     elapsed_days,
+    elapsed_seconds,
     has_text,
     hash_id,
     id_key,
@@ -310,7 +311,7 @@ def review_text_presence_by_score(reviews: DataFrame) -> DataFrame:
 
 def review_response_days(reviews: DataFrame) -> DataFrame:
     """Per sentiment band: reviews, answered reviews and mean hours from creation to answer."""
-    seconds = F.timestamp_diff("SECOND", F.col("review_creation_date"), F.col("review_answer_timestamp"))
+    seconds = elapsed_seconds("review_creation_date", "review_answer_timestamp")
     return reviews.groupBy(REVIEW_SENTIMENT("review_score").alias("sentiment")).agg(
         F.count(F.lit(1)).alias("reviews"),
         F.count(seconds).alias("answered"),

@@ -1 +1 @@
-SELECT CAST(count(*) AS BIGINT) AS total_rows FROM $SQL(order_summary_wide) s
+SELECT CAST(count(*) AS BIGINT) AS total_rows FROM $SQL(summary_months) s

@@ -1 +1 @@
-SELECT purchase_month, count(*) AS summary_rows FROM $SQL(order_summary_wide) s GROUP BY 1
+SELECT purchase_month, count(*) AS summary_rows FROM $SQL(summary_months) s GROUP BY 1

@@ -116,7 +116,7 @@ def ingest_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 
     Quoted fields may contain commas; review text may also contain line breaks, so only the
     reviews table is read with ``multiLine`` (which stops Spark from splitting a file).
-    Spark's CSV reader reads both a missing value and a quoted empty string as NULL.
+    A quoted empty field is the empty string and an unquoted one is NULL.
     """
     schema: T.StructType = RAW_SCHEMAS[table]
     reader = (
@@ -124,6 +124,7 @@ def ingest_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         .option("header", True)
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("nullValue", "\0")  # cannot occur in text, so a quoted "" is not taken for NULL
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
