@@ -44,7 +44,9 @@ class MarkedWordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[word] = np.array(self.processor.encode(word), np.int32).tobytes()  # encode() adds the first marker
+        # encode() adds the first marker, except to nothing
+        found = self.processor.encode(word) if word else [self.processor.piece_to_id(MARKER)]
+        ids = self[word] = np.array(found, np.int32).tobytes()
         return ids
 
     def of_text(self, text: str) -> bytes:
