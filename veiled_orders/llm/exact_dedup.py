@@ -67,7 +67,9 @@ def mark_copies(documents: DataFrame, digest: Callable[[Column], Column] = sha25
     else:
         stored = spark.read.format("statestore").load(f"{base}/progress")
         keep, size = stored.schema["value"].dataType.names[:2]
-        state = stored.select("key.digest", F.col("value")[keep].alias("keep"), F.col("value")[size].alias("group_size"))
+        found = stored.select("key.digest", F.col("value")[keep].alias("keep"), F.col("value")[size].alias("group_size"))
+        found.write.parquet(f"{base}/state")  # reading the state store itself copies it to the executors each time
+        state = spark.read.parquet(f"{base}/state")
     text = F.coalesce(F.col("document.text"), F.lit(""))
     rows = landed.select("document", "digest", locator.alias("content"))
     marked = rows.join(state, "digest")
