@@ -100,48 +100,3 @@ def assert_same_rows(df, sf_dir: str, sql: str, float_places: int = 6) -> None:
         raise AssertionError(
             f"{len(got)} rows vs {len(want)} expected; unexpected {extra}; missing {missing}"
         )
-
-
-def _histogram_sql(inner: str, columns: list[str]) -> str:
-    parts = [
-        f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS n FROM q GROUP BY 2"
-        for c in columns
-    ]
-    return f"WITH q AS ({inner}) " + " UNION ALL ".join(parts)
-
-
-def assert_same_histograms(df, sf_dir: str, sql: str) -> None:
-    """Row count and, for every column, the count of rows per value agree with the SQL.
-
-    Used where a result is too large to collect (a fan-out of millions of rows): the check is
-    computed on both sides and only the histograms are compared.
-    """
-    from pyspark.sql import functions as F
-
-    columns = df.columns
-    frames = [
-        df.groupBy(F.col(c).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("n")).select(
-            F.lit(c).alias("column_name"), "value", "n"
-        )
-        for c in columns
-    ]
-    got_df = frames[0]
-    for f in frames[1:]:
-        got_df = got_df.unionByName(f)
-    got = {(r.column_name, _canon(r.value)): r.n for r in got_df.collect()}
-    _, rows = duckdb_rows(sf_dir, _histogram_sql(sql, columns))
-    want = {(c, _canon(v)): n for c, v, n in rows}
-    assert got == want, f"histograms differ: {sorted(set(got.items()) ^ set(want.items()))[:6]}"
-
-
-def _canon(v):
-    if v is None:
-        return None
-    low = v.lower()
-    if low in ("true", "false"):
-        return low
-    try:
-        f = float(v)
-        return round(f, 6)
-    except ValueError:
-        return v

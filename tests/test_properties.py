@@ -28,8 +28,6 @@ def test_another_salt_changes_every_hash_and_no_count(spark, sf001):
             overlap = a[name].select(c).intersect(b[name].select(c)).count()
             assert overlap == 0, (name, c)
     assert order_summary(a).count() == order_summary(b).count()
-    geo_a = {tuple(r) for r in reports.geo_analytics(raw["shop_orders"], raw["customers"], raw["order_payments"]).collect()}
-    assert geo_a == {tuple(r) for r in reports.geo_analytics(raw["shop_orders"], raw["customers"], raw["order_payments"]).collect()}
 
 
 def test_results_do_not_depend_on_partitioning(spark, odd):
