@@ -16,10 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veiled_orders.llm.batches import texts
+from veiled_orders.llm.leaders import leader_pairs, with_leaders
 from veiled_orders.operators.graph import connected_components
 from veiled_orders.storage import checkpoint_root
 
@@ -194,8 +195,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     least 3/4 of their union in common. NULL and empty texts have an empty set and link to
     nothing. Equal sets are one node from the start, however many documents have them.
 
-    First each set is compared with the smallest set of every tile it is in, which joins most of
-    a large group of near copies; then all pairs in a tile that aren't joined yet.
+    First each set is compared with a few leaders of the sets that share an anchor with it, which
+    joins most of a large group of near copies; then all pairs in a tile that aren't joined yet.
     """
     spark = documents.sparkSession
     base = f"{checkpoint_root(spark)}/shingle-join-{uuid.uuid4().hex}"
@@ -209,17 +210,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nodes = stored(nodes, "nodes")
 
     anchored = profiles.where("anchors IS NOT NULL").select("node", "size", "homes", F.posexplode("anchors").alias("place", "anchor"))
-    tile = Window.partitionBy("anchor")
-    smallest = F.min(F.struct("size", "node")).over(tile)
-    shared = anchored.select("anchor", "node", "size", (F.col("place") < F.col("homes")).alias("home"), smallest.alias("least"), F.max("node").over(tile).alias("high"), F.min("node").over(tile).alias("low"))
-    tiles = stored(shared.where("low != high").select("anchor", "node", "size", "home", F.col("least.node").alias("least"), F.col("least.size").alias("least_size")), "tiles")
+    anchored = anchored.select("anchor", "node", "size", (F.col("place") < F.col("homes")).alias("home"))
+    tiles = stored(with_leaders(anchored, "anchor", "node"), "tiles")
 
     def bounded(pairs: DataFrame) -> DataFrame:
         a, b = (nodes.select(F.col("node").alias(side), F.struct("size", *_BITS).alias(f"of_{side}")) for side in "ab")
         return pairs.join(a, "a").join(b, "b").where(_may_link("of_a", "of_b")).select("a", "b")
 
-    first = tiles.where("node != least AND 4 * least_size >= 3 * size").select(F.col("least").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(_verified(documents, nodes, stored(bounded(first), "first")), "links")
+    links = stored(_verified(documents, nodes, stored(bounded(leader_pairs(tiles, "node")), "first")), "links")
     joined = stored(connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "joined")
 
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(4 / 3))).cast("int")
