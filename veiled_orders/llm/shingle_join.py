@@ -213,24 +213,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     anchored = anchored.select("anchor", "node", "size", (F.col("place") < F.col("homes")).alias("home"))
     tiles = stored(with_leaders(anchored, "anchor", "node"), "tiles")
 
-    def bounded(pairs: DataFrame) -> DataFrame:
-        a, b = (nodes.select(F.col("node").alias(side), F.struct("size", *_BITS).alias(f"of_{side}")) for side in "ab")
-        return pairs.join(a, "a").join(b, "b").where(_may_link("of_a", "of_b")).select("a", "b")
-
-    links = stored(_verified(documents, nodes, stored(bounded(leader_pairs(tiles, "node")), "first")), "links")
+    a, b = (nodes.select(F.col("node").alias(side), F.struct("size", *_BITS).alias(f"of_{side}")) for side in "ab")
+    first = leader_pairs(tiles, "node").join(a, "a").join(b, "b").where(_may_link("of_a", "of_b")).select("a", "b")
+    links = stored(_verified(documents, nodes, stored(first, "first")), "links")
     joined = stored(connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "joined")
 
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(4 / 3))).cast("int")
-    open_tiles = tiles.join(joined, "node", "left").select("anchor", "node", "size", "home", F.coalesce("component", "node").alias("component"), band.alias("band"))
+    open_tiles = tiles.join(joined, "node", "left").select("anchor", "node", "home", F.coalesce("component", "node").alias("component"), band.alias("band"))
     mixed = open_tiles.groupBy("anchor").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("anchor")
-    open_tiles = open_tiles.join(mixed, "anchor", "left_semi")
-    small = open_tiles.where("home").select("anchor", F.explode(F.array("band", F.col("band") + 1)).alias("band"), *[F.col(c).alias(f"{c}_a") for c in ("node", "size", "component")])
-    large = open_tiles.select("anchor", "band", *[F.col(c).alias(f"{c}_b") for c in ("node", "size", "component")])
-    rest = small.join(large, ["anchor", "band"]).where(
-        "component_a != component_b AND (size_a < size_b OR size_a = size_b AND node_a != node_b) AND 4 * size_a >= 3 * size_b"
-    )
+    profile = nodes.select("node", F.struct("size", *_BITS).alias("of"))
+    open_tiles = open_tiles.join(mixed, "anchor", "left_semi").join(profile, "node")
+    small = open_tiles.where("home").select("anchor", F.explode(F.array("band", F.col("band") + 1)).alias("band"), *[F.col(c).alias(f"{c}_a") for c in ("node", "of", "component")])
+    large = open_tiles.select("anchor", "band", *[F.col(c).alias(f"{c}_b") for c in ("node", "of", "component")])
+    by_size = "component_a != component_b AND (of_a.size < of_b.size OR of_a.size = of_b.size AND node_a != node_b) AND 4 * of_a.size >= 3 * of_b.size"
+    rest = small.join(large, ["anchor", "band"]).where(by_size).where(_may_link("of_a", "of_b"))
     rest = rest.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
-    more = _verified(documents, nodes, stored(bounded(rest), "rest"))
+    more = _verified(documents, nodes, stored(rest, "rest"))
     every = stored(links.unionByName(more), "all_links")
 
     classes = nodes.select("node", "doc_id").join(connected_components(every.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "node", "left")
