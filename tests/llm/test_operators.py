@@ -232,6 +232,28 @@ def test_spot_signatures(spark, documents, empty):
     assert spot_signatures.with_next(empty, ranges=4).count() == 0
 
 
+def test_near_copies_by_signatures_against_all_pairs(spark, documents, empty):
+    random = np.random.RandomState(3)
+    rows = [(900, None), (901, ""), (None, "no id here")]
+    for _ in range(10):
+        base = [f"the w{random.randint(300)} x{random.randint(300)} y{random.randint(9)}" for _ in range(random.randint(2, 60))]
+        for _ in range(14):
+            rows.append((len(rows), " ".join(f"the z{random.randint(99)} q r" if random.rand() < 0.08 else spot for spot in base)))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    signed = table.select("doc_id", spot_signatures.signatures(F.coalesce("text", F.lit("")))).collect()
+    sets = [set(found) for _, found in signed]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 4 * len(a & b) >= 3 * len(a | b):
+                group = [group[j] if g == group[i] else g for g in group]
+    smallest = {g: min((r[0] for r, h in zip(signed, group) if g == h and r[0] is not None), default=None) for g in group}
+    expected = Counter((r[0], smallest[g]) for r, g in zip(signed, group))
+    assert Counter(tuple(r) for r in spot_signatures.near_copies(table).collect()) == expected
+    assert spot_signatures.near_copies(documents).count() == len(ROWS)
+    assert spot_signatures.near_copies(empty).count() == 0
+
+
 def test_toxicity_on_held_out_texts(spark, documents, empty):
     """The offensive words are made up."""
     random = np.random.RandomState(2)
