@@ -117,9 +117,12 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
     The edited text has the last half of its characters replaced by the start of the next
     document. The next document's likeness shows what unrelated texts have in common.
+    ``component_id`` is the smallest id among a document's near copies by fingerprint.
     """
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = spot_signatures.with_next(documents(spark, folder), ranges)
+    corpus = documents(spark, folder)
+    rows = spot_signatures.with_next(corpus, ranges).withColumn("node", spot_signatures.set_key(F.col("signatures")))
+    rows = rows.join(spot_signatures.near_classes(corpus), "node")
     length = F.char_length("text")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
@@ -132,4 +135,5 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         spot_signatures.fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
         spot_signatures.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
         spot_signatures.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"),
+        "component_id",
     )
