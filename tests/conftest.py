@@ -21,8 +21,8 @@ def spark():
     session = builder.config("spark.ui.showConsoleProgress", "false").getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     # Job parameters for the tests; a fixed test salt, never a production one.
-    session.conf.set("spark.veiled_orders.salt", SALT)
-    session.conf.set("spark.veiled_orders.new_salt", NEW_SALT)
+    session.conf.set("spark.veiled_orders.secret_salt", SALT)
+    session.conf.set("spark.veiled_orders.secret_new_salt", NEW_SALT)
     session.conf.set("spark.veiled_orders.role", ROLE)
     session.conf.set("spark.veiled_orders.null_label", NULL_LABEL)
     sc = session.sparkContext

@@ -178,4 +178,7 @@ def test_salt_is_redacted_from_plans(spark, sf001, capsys):
     df.explain(True)
     printed = capsys.readouterr().out
     assert "sha2" in printed
-    assert spark.conf.get("spark.veiled_orders.salt") not in printed
+    salt = spark.conf.get("spark.veiled_orders.secret_salt")
+    assert salt not in printed
+    # Spark writes the session's settings to its event log, except those named as secrets.
+    assert salt not in spark.conf.get("spark.sql.redaction.string.regex")

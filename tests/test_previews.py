@@ -17,7 +17,7 @@ def occurs_within(part, whole) -> bool:
 def test_summary_and_customer_previews(spark, odd, sf001):
     small = jobs.preview_summary(spark, sf001)
     assert small.count() == 20
-    assert occurs_within(small, build_order_summary(RawLayer(spark, sf001), spark.conf.get("spark.veiled_orders.salt")))
+    assert occurs_within(small, build_order_summary(RawLayer(spark, sf001), spark.conf.get("spark.veiled_orders.secret_salt")))
     customers = jobs.preview_customers_job(spark, odd)
     assert customers.columns == ["customer_id_hash", "customer_state", "customer_city"]
     assert customers.count() == 20

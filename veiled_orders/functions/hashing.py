@@ -10,8 +10,6 @@ candidate ids. The salt is always a required argument with no default.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,16 +56,19 @@ def register_hash_function(spark: SparkSession, salt: str, name: str = "hash_id"
 REDACTION_CONF = "spark.sql.redaction.string.regex"
 
 
-def redact_salt_in_plans(spark: SparkSession, salt: str) -> None:
-    """Hide ``salt`` wherever Spark prints plans (``explain``, logs, the SQL tab of an event log).
+# What follows in a line of a plan where an identifier is hashed; the pattern itself is no secret.
+_HASHED = r"(?<=sha2\()[^\n]*"
+
+
+def redact_salt_in_plans(spark: SparkSession) -> None:
+    """Hide the salt in the plans that Spark prints (``explain``, logs, plan texts of an event log).
 
-    The salt is a literal inside every hash expression; Spark replaces text matching the
-    session's redaction pattern, so the salt is added to that pattern (kept if already there).
+    The salt is a literal inside every hash expression, so the session's redaction pattern is
+    extended to what these expressions hold. Spark doesn't redact the single plan nodes that it
+    also writes to an event log: whoever may read that log can find the salt there.
     """
-    pattern = re.escape(require_salt(salt))
     current = spark.conf.get(REDACTION_CONF, None)
-    if current:
-        if pattern in current.split("|"):
-            return
-        pattern = f"{current}|{pattern}"
-    spark.conf.set(REDACTION_CONF, pattern)
+    if not current:
+        spark.conf.set(REDACTION_CONF, _HASHED)
+    elif _HASHED not in current:
+        spark.conf.set(REDACTION_CONF, f"{current}|{_HASHED}")

@@ -4,20 +4,20 @@
 the session configuration, as a ``spark-submit --conf`` would set them, falling back to
 environment variables of the same meaning:
 
-======================================  ==========================  ==============================
-conf key                                 environment variable        meaning
-======================================  ==========================  ==============================
-``spark.veiled_orders.salt``             ``VEILED_ORDERS_SALT``      hash salt; required, no default
-``spark.veiled_orders.new_salt``         ``VEILED_ORDERS_NEW_SALT``  target salt of a salt rotation
-``spark.veiled_orders.role``             ``VEILED_ORDERS_ROLE``      role for row filtering
-``spark.veiled_orders.null_label``       ``VEILED_ORDERS_NULL_LABEL``  label for NULL report keys
-``spark.veiled_orders.report``           ``VEILED_ORDERS_REPORT``    report read by load_report
-``spark.veiled_orders.k``                ``VEILED_ORDERS_K``         group-size threshold (default 5)
-``spark.veiled_orders.output_root``      ``VEILED_ORDERS_OUTPUT_ROOT``  where jobs write, each to a folder of
-                                                                     its own that later runs overwrite
-                                                                     or resume; default a new folder
-                                                                     per run under the checkpoint dir
-======================================  ==========================  ==============================
+=======================================  =================================  ==============================
+conf key                                 environment variable               meaning
+=======================================  =================================  ==============================
+``spark.veiled_orders.secret_salt``      ``VEILED_ORDERS_SECRET_SALT``      hash salt; required, no default
+``spark.veiled_orders.secret_new_salt``  ``VEILED_ORDERS_SECRET_NEW_SALT``  target salt of a salt rotation
+``spark.veiled_orders.role``             ``VEILED_ORDERS_ROLE``             role for row filtering
+``spark.veiled_orders.null_label``       ``VEILED_ORDERS_NULL_LABEL``       label for NULL report keys
+``spark.veiled_orders.report``           ``VEILED_ORDERS_REPORT``           report read by load_report
+``spark.veiled_orders.k``                ``VEILED_ORDERS_K``                group-size threshold (default 5)
+``spark.veiled_orders.output_root``      ``VEILED_ORDERS_OUTPUT_ROOT``      where jobs write, each to a folder of
+                                                                            its own that later runs overwrite
+                                                                            or resume; default a new folder
+                                                                            per run under the checkpoint dir
+=======================================  =================================  ==============================
 
 Jobs that write return what they wrote, read back from the written files.
 """
@@ -55,8 +55,8 @@ def setting(spark: SparkSession, name: str, default: str | None = None, required
 
 def salt_of(spark: SparkSession) -> str:
     """The configured salt; it is also redacted from every plan the session prints."""
-    salt = setting(spark, "salt", required=True)
-    redact_salt_in_plans(spark, salt)
+    salt = setting(spark, "secret_salt", required=True)
+    redact_salt_in_plans(spark)
     return salt
 
 
@@ -285,8 +285,8 @@ def publish_summary_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def salt_rotation_map(spark: SparkSession, raw_root: str) -> DataFrame:
     """Old-salt to new-salt hash for every distinct id of each kind, to re-key published data."""
-    new_salt = setting(spark, "new_salt", required=True)
-    redact_salt_in_plans(spark, new_salt)
+    new_salt = setting(spark, "secret_new_salt", required=True)
+    redact_salt_in_plans(spark)
     return rekey.salt_rotation_map(raw_layer(spark, raw_root), salt_of(spark), new_salt)
 
 
