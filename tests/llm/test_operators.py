@@ -211,12 +211,30 @@ def test_near_equal_lines(spark, documents, empty):
     lines = {(r.doc_id, r.line_no): (r.group_size, r.kept, r.first_doc_id, r.first_line_no) for r in found}
     assert lines[1, 2] == (2, True, 1, 2) and lines[3, 0] == (2, False, 1, 2)
     assert lines[1, 1] == (1, True, 1, 1) and lines[4, 0] == (1, True, 4, 0) and lines[3, 1] == (1, True, 3, 1)
-    assert sum(r.kept for r in found if (r.doc_id, r.line_no) in {(1, 0), (2, 0)}) in (1, 2)
+    assert lines[1, 0] == (2, True, 1, 0) and lines[2, 0] == (2, False, 1, 0)
     assert len(found) == 7
     assert fuzzy_lines.mark_lines(documents).count() == sum(text_of(r).count("\n") + 1 for r in ROWS)
     assert fuzzy_lines.mark_lines(empty).count() == 0
 
 
+def test_near_equal_lines_against_all_pairs(spark, sf001):
+    """Lines of documents, and each again with one letter changed for this test."""
+    texts = queries.documents(spark, sf001).select(F.explode(F.split("text", "\n")).alias("line"))
+    lines = sorted(r.line for r in texts.select(fuzzy_lines.normalised(F.col("line")).alias("line")).distinct().collect() if 10 <= len(r.line) <= 1000)
+    random = np.random.RandomState(4)
+    places = [random.randint(len(line)) for line in lines]
+    lines = sorted({*lines, *(line[:i] + ("j" if line[i] != "j" else "q") + line[i + 1 :] for line, i in zip(lines, places))})
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(8).cache()
+    a, b = (table.select(F.col("doc_id").alias(side), F.col("text").alias(text)) for side, text in ("ax", "by"))
+    allowed = F.floor(F.greatest(F.length("x"), F.length("y")) / 10).cast("int")
+    pairs = a.crossJoin(b).where("a < b").withColumn("allowed", allowed).where("abs(length(x) - length(y)) <= allowed")
+    pairs = pairs.where("levenshtein(x, y, allowed) >= 0").select("a", "b", F.length("x").alias("length")).collect()
+    group = {r.doc_id: r.first_doc_id for r in fuzzy_lines.mark_lines(table).collect()}
+    for low, high in ((10, 40), (40, 100), (100, 1001)):
+        found = [group[p.a] == group[p.b] for p in pairs if low <= p.length < high]
+        assert len(found) > 50 and sum(found) >= 0.9 * len(found), (low, sum(found), len(found))
+
+
 def test_spot_signatures(spark, documents, empty):
     rows = spot_signatures.with_next(documents, ranges=4).collect()
     assert Counter(r.text for r in rows) == Counter(text_of(r) for r in ROWS)
