@@ -250,6 +250,15 @@ def test_spot_signatures(spark, documents, empty):
     assert spot_signatures.with_next(empty, ranges=4).count() == 0
 
 
+def test_spot_signatures_of_texts_without_common_words(spark):
+    """The lists are made up for this test."""
+    first, second = (" ".join(["fresh", "daily", "menu", *(f"{dish}{i}" for i in range(100))]) for dish in ("soup", "cake"))
+    texts = spark.createDataFrame([(first, second, f"new{first}")], "a string, b string, c string")
+    a, b, c = (spot_signatures.signatures(F.col(name)) for name in "abc")
+    count, other, copy = texts.select(F.size(a), spot_signatures.likeness(a, b), spot_signatures.likeness(a, c)).first()
+    assert count > 20 and other < 0.1 and copy > 0.9
+
+
 def test_near_copies_by_signatures_against_all_pairs(spark, documents, empty):
     random = np.random.RandomState(3)
     rows = [(900, None), (901, ""), (None, "no id here")]
