@@ -42,7 +42,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``docs`` tokenised, cut and packed: a row for each piece with its sequence and offset."""
+    """``docs`` tokenised, cut and packed: a row for each piece with its token ids, sequence and offset."""
     return queries.pack_documents(docs)
 
 

@@ -312,3 +312,4 @@ def test_pipeline_stages(spark, sf001, scratch):
             assert kept.columns == docs.columns and 0.8 * before <= kept.count() <= docs.count()
         docs = kept
     assert docs.where("length < 1 OR length > 2048").count() == 0
+    assert docs.count() > 0 and docs.where("ids IS NULL OR octet_length(ids) != 4 * length").count() == 0

@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from veiled_orders.storage import ensure_checkpoint_dir
 
@@ -69,21 +68,22 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) ->
     most ``capacity``. Rows are dealt at random, by a hash of their number and not of any
     content, to groups of about ``group_pieces``; each group is packed on its own, so no task
     grows with the input and copies don't meet in one. The rows are checkpointed first: a task
-    that runs again sees the same groups. Other columns, NULL or not, are carried along; an
-    input without rows gives none.
+    that runs again sees the same groups. Other columns, NULL or not, are joined back to the
+    packed lengths, so a group takes little memory whatever they hold; an input without rows
+    gives none.
     """
     ensure_checkpoint_dir(pieces.sparkSession)
     numbered = pieces.withColumn("__row", F.monotonically_increasing_id()).checkpoint()
     groups = max(1, round(numbered.count() / group_pieces))
-    schema = T.StructType([*pieces.schema.fields, *T._parse_datatype_string("__group long, __bin long, offset long").fields])
+    schema = "__row long, __group long, __bin long, offset long"
 
     def packed(table: pa.Table) -> pa.Table:
         table = table.sort_by("__row")
         bins, offsets = first_fit_decreasing(table["length"].to_numpy(), capacity)
-        return table.drop_columns(["__row"]).append_column("__bin", pa.array(bins)).append_column("offset", pa.array(offsets))
+        return table.select(["__row", "__group"]).append_column("__bin", pa.array(bins)).append_column("offset", pa.array(offsets))
 
     by_group = numbered.withColumn("__group", F.pmod(F.xxhash64("__row"), F.lit(groups)))
-    placed = by_group.select(*pieces.columns, "__group", "__row").groupBy("__group").applyInArrow(packed, schema).checkpoint()
+    placed = by_group.select("length", "__group", "__row").groupBy("__group").applyInArrow(packed, schema).checkpoint()
     used = placed.groupBy("__group").agg((F.max("__bin") + 1).alias("__used")).collect()  # a row per group
     first, starts = 0, []
     for group, count in sorted(used):
@@ -91,7 +91,7 @@ def pack(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) ->
         first += count
     starts = pieces.sparkSession.createDataFrame(starts, "__group long, __first long")
     return (
-        placed.join(F.broadcast(starts), "__group")
+        numbered.join(placed.join(F.broadcast(starts), "__group"), "__row")
         .withColumn("sequence_id", F.col("__first") + F.col("__bin"))
         .select(*pieces.columns, "sequence_id", "offset")
     )

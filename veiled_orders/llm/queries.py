@@ -42,15 +42,15 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences."""
-    return pack_documents(documents(spark, folder))
+    """All documents packed into training sequences, with a checksum of each piece's ids."""
+    packed = pack_documents(documents(spark, folder))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def pack_documents(corpus: DataFrame) -> DataFrame:
-    """``corpus`` cut and packed into sequences of at most 2,048 tokens, with a checksum of each piece's ids."""
+    """``corpus`` cut and packed into sequences of at most 2,048 tokens: a row for each piece, with its packed 32-bit ``ids``."""
     encoded = byte_tokens.encode(corpus, tokenizer("byte_bpe_50k.json"), end_id=1)
-    cut = packing.cut_into_pieces(encoded, SEQUENCE_TOKENS)
-    return packing.pack(cut.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), SEQUENCE_TOKENS)
+    return packing.pack(packing.cut_into_pieces(encoded, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
 
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
