@@ -11,10 +11,13 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veiled_orders.llm import byte_tokens, exact_dedup, fuzzy_lines, packing, pieces, sharding, shingle_join, spot_signatures, token_counts, token_files, toxicity
+from veiled_orders.llm import (
+    byte_tokens, credentials, exact_dedup, fuzzy_lines, middle_spans, packing, pieces, sharding, shingle_join, spot_signatures,
+    token_counts, token_files, toxicity, word_runs,
+)
 from veiled_orders.storage import checkpoint_root
 
 SEQUENCE_TOKENS = 2048
@@ -137,3 +140,50 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         spot_signatures.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"),
         "component_id",
     )
+
+
+def span_list(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document by kind, with the parts of credentials that stand together."""
+    found = credentials.find_secrets(documents(spark, folder))
+    strong = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id", count("assign"), count("access"), count("hex"), F.sha2(span_list(strong), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans")
+    )
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with digests of it and of the text rebuilt from it."""
+    moved = middle_spans.move_middles(documents(spark, folder))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(middle_spans.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def repeated_runs(corpus: DataFrame) -> DataFrame:
+    """The longest run of repeated words in each document of ``corpus``, with digests of all runs and of the text without repeats."""
+    found = word_runs.collapse_runs(corpus)
+    # Of runs equally long, the one that starts first, then the one with the shorter period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n")))
+    found = found.withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("longest.length * 1000 div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
