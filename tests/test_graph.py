@@ -34,6 +34,16 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert got == union_find_components(edges)
 
 
+def test_size_estimates_stay_those_of_the_files(spark, capsys):
+    """Joins multiply estimates, so rounds that built on each other's would end in endless numbers."""
+    chain = spark.range(3000).selectExpr("id as src", "id + 1 as dst")
+    components = graph.connected_components(chain)
+    components.explain("cost")
+    printed = capsys.readouterr().out
+    assert "sizeInBytes" in printed and "E+" not in printed
+    assert [tuple(r) for r in components.groupBy("component").count().collect()] == [(0, 3001)]
+
+
 def test_entity_components_match_brute_force(spark, sf001):
     raw = RawLayer(spark, sf001)
     edges = graph.relationship_edges(raw, "s", include_locations=False)

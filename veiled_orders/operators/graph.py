@@ -10,6 +10,7 @@ nine relationships) and the coarser storefront model (``shop:`` predicates, thre
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from functools import reduce
 
@@ -19,7 +20,7 @@ from pyspark.sql import types as T
 
 from veiled_orders.functions import hash_id, id_key
 from veiled_orders.operators.deidentify import deidentified_views, deidentify_geolocation
-from veiled_orders.storage import ensure_checkpoint_dir
+from veiled_orders.storage import checkpoint_root
 
 
 def _node(cls: str, *parts: Column) -> Column:
@@ -195,45 +196,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
     inside a merged node vanish. Each round draws new hashes, so chains shrink by a constant
     factor as stars do, and the loop ends when no edge is left. Then the merges are followed
     back, last round first. No step groups or joins rows by the component they belong to: keys
-    are single nodes, and a hub's neighbours are reduced before the shuffle. Each round is
-    checkpointed to the shared folder, and rounds shrink, so all of them together take a small
-    multiple of the edges.
+    are single nodes, and a hub's neighbours are reduced before the shuffle.
+
+    What a round finds is stored in the shared folder and read again, so that executors may be lost
+    and Spark plans each round by the size of its files. Rounds shrink, so all of them together take
+    a small multiple of the edges.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    given = edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    links = given.where("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct().checkpoint()
+    spark = edges.sparkSession
+    base = f"{checkpoint_root(spark)}/components-{uuid.uuid4().hex}"
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{base}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{base}/{name}")
+
+    given = stored(edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()), "given")
+    links = given.where("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
+    links = stored(links.distinct(), "links")
     merges: list[tuple[DataFrame, DataFrame]] = []
     smallest: DataFrame | None = None  # of the given nodes behind each remaining one
     while links.take(1):
-        seed = F.lit(len(merges))
+        turn = len(merges)
 
         def ranked(node: str) -> Column:
-            return F.struct(F.xxhash64(node, seed).alias("rank"), F.col(node).alias("node"))
+            return F.struct(F.xxhash64(node, F.lit(turn)).alias("rank"), F.col(node).alias("node"))
 
         both = links.select(F.col("src").alias("node"), ranked("dst").alias("other")).unionByName(
             links.select(F.col("dst").alias("node"), ranked("src").alias("other"))
         )
         nearest = both.groupBy("node").agg(F.min("other").alias("other"))
-        merged = nearest.select("node", F.least("other", ranked("node"))["node"].alias("into")).checkpoint()
+        merged = stored(nearest.select("node", F.least("other", ranked("node"))["node"].alias("into")), f"merged-{turn}")
         behind = merged.withColumn("smallest", F.col("node")) if smallest is None else merged.join(smallest, "node")
-        smallest = behind.groupBy(F.col("into").alias("node")).agg(F.min("smallest").alias("smallest")).checkpoint()
+        smallest = stored(behind.groupBy(F.col("into").alias("node")).agg(F.min("smallest").alias("smallest")), f"smallest-{turn}")
         merges.append((merged, smallest))
-        links = (
+        redrawn = (
             links.join(merged.select(F.col("node").alias("src"), F.col("into").alias("a")), "src")
             .join(merged.select(F.col("node").alias("dst"), F.col("into").alias("b")), "dst")
             .where("a != b")
             .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
-            .distinct()
-            .checkpoint()
         )
+        links = stored(redrawn.distinct(), f"links-{turn}")
     nodes = given.select(F.col("src").alias("node")).unionByName(given.select(F.col("dst").alias("node"))).distinct()
     found: DataFrame | None = None
-    for merged, smallest in reversed(merges):
+    for turn, (merged, smallest) in reversed(list(enumerate(merges))):
         # What remained after the round: part of a later merge, or a whole component.
         after = smallest.withColumnRenamed("smallest", "component")
         if found is not None:
             after = smallest.join(found, "node", "left").select("node", F.coalesce("component", "smallest").alias("component"))
-        found = merged.join(after.withColumnRenamed("node", "into"), "into").select("node", "component")
+        found = stored(merged.join(after.withColumnRenamed("node", "into"), "into").select("node", "component"), f"found-{turn}")
     if found is None:
         return nodes.select("node", F.col("node").alias("component"))
     return nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
