@@ -13,6 +13,10 @@ SALT = "test-salt"
 NEW_SALT = "rotated-test-salt"
 ROLE = "regional_northeast"
 NULL_LABEL = "unknown"
+#: Values of the parameters in reference statements, the jobs' defaults among them.
+PARAMETERS = {
+    "new_salt": NEW_SALT, "role": ROLE, "null_label": NULL_LABEL, "k": "5", "hot_threshold": "20", "inactive_since": "2024-01-01",
+}
 
 # Raw tables registered as DuckDB views under their own names.
 TABLES = (
@@ -78,13 +82,13 @@ def spark_rows(df) -> list[tuple]:
 def reference_rows(sf_dir: str, name: str) -> tuple[list[str], list[tuple]]:
     from veiled_orders.reference_sql import reference_sql
 
-    return duckdb_rows(sf_dir, reference_sql(name, SALT, new_salt=NEW_SALT, role=ROLE, null_label=NULL_LABEL))
+    return duckdb_rows(sf_dir, reference_sql(name, SALT, **PARAMETERS))
 
 
 def assert_matches_reference(df, sf_dir: str, name: str, float_places: int = 6) -> None:
     from veiled_orders.reference_sql import reference_sql
 
-    sql = reference_sql(name, SALT, new_salt=NEW_SALT, role=ROLE, null_label=NULL_LABEL)
+    sql = reference_sql(name, SALT, **PARAMETERS)
     assert_same_rows(df, sf_dir, sql, float_places)
 
 

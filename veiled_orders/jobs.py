@@ -13,6 +13,10 @@ conf key                                 environment variable               mean
 ``spark.veiled_orders.null_label``       ``VEILED_ORDERS_NULL_LABEL``       label for NULL report keys
 ``spark.veiled_orders.report``           ``VEILED_ORDERS_REPORT``           report read by load_report
 ``spark.veiled_orders.k``                ``VEILED_ORDERS_K``                group-size threshold (default 5)
+``spark.veiled_orders.hot_threshold``    ``VEILED_ORDERS_HOT_THRESHOLD``    summary rows above which an order
+                                                                            key is hot (default 20)
+``spark.veiled_orders.inactive_since``   ``VEILED_ORDERS_INACTIVE_SINCE``   people who haven't bought since this
+                                                                            date are erased (default 2024-01-01)
 ``spark.veiled_orders.output_root``      ``VEILED_ORDERS_OUTPUT_ROOT``      where jobs write, each to a folder of
                                                                             its own that later runs overwrite
                                                                             or resume; default a new folder
@@ -24,19 +28,22 @@ Jobs that write return what they wrote, read back from the written files.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
+from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from veiled_orders.functions import redact_salt_in_plans
-from veiled_orders.operators import analytics, deidentify, graph, quality, reports
+from veiled_orders.operators import analytics, cohorts, deidentify, distance, graph, k_anonymity, payment_risk, quality, reports
 from veiled_orders.operators.access import visible_rows
 from veiled_orders.operators.preview import preview, preview_customers, report_previews
 from veiled_orders.operators.policy import apply_policy
 from veiled_orders.operators.summary import SUMMARY_COLUMNS, build_order_summary
-from veiled_orders.plans import layer_jobs, rekey, reports_job
-from veiled_orders.plans.publish import TableStore
+from veiled_orders.plans import curate, erasure, layer_jobs, named_layers, rekey, reports_job
+from veiled_orders.plans.publish import TableStore, is_missing_table
 from veiled_orders.schemas import RAW_SCHEMAS
 from veiled_orders.sources.raw import RawLayer
 from veiled_orders.storage import checkpoint_root
@@ -283,6 +290,44 @@ def publish_summary_by_month(spark: SparkSession, raw_root: str) -> DataFrame:
     return layer_jobs.publish_summary_by_month(build_order_summary(raw, salt_of(spark)), raw["shop_orders"], target)
 
 
+def ingest_csv_layer(spark: SparkSession, exports_root: str) -> DataFrame:
+    """Load the nine raw tables from their CSV exports (``<table>.csv``) as the raw layer, or change nothing."""
+    return layer_jobs.ingest_csv_layer(spark, exports_root, output_root(spark, "raw"))
+
+
+def persist_named_layers(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Rebuild the catalog schemas raw and anonymized, which later sessions query by name; rows per table."""
+    return named_layers.persist_named_layers(raw_layer(spark, raw_root), salt_of(spark), output_root(spark, "catalog"))
+
+
+def curate_raw_layer(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Write the raw tables with one row per key, and what was quarantined; rows per table and outcome."""
+    return curate.curate_raw_layer(raw_layer(spark, raw_root), output_root(spark, "curated"))
+
+
+def erase_inactive_customers(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Erase people who haven't bought since a date from the stored layers and reports; rows per table.
+
+    The raw layer stored under the output root is the one that loses rows. If there is none yet, the
+    tables of ``raw_root`` are stored first.
+    """
+    stored_root = output_root(spark, "raw")
+    try:
+        spark.read.parquet(f"{stored_root}/customers")
+    except AnalysisException as error:
+        if not is_missing_table(error):
+            raise
+        layer_jobs.ingest_raw_layer(spark, raw_root, stored_root)
+    salt, anonymized_root, store = salt_of(spark), output_root(spark, "anonymized"), TableStore(root=output_root(spark, "reports"))
+
+    def rebuild(raw: Mapping[str, DataFrame]) -> None:
+        layer_jobs.anonymize_layer(raw, salt, anonymized_root)
+        reports_job.run_reports(raw, store, setting(spark, "null_label"))
+
+    before = dt.date.fromisoformat(setting(spark, "inactive_since", "2024-01-01"))
+    return erasure.erase_inactive_customers(spark, stored_root, before, rebuild)
+
+
 def salt_rotation_map(spark: SparkSession, raw_root: str) -> DataFrame:
     """Old-salt to new-salt hash for every distinct id of each kind, to re-key published data."""
     new_salt = setting(spark, "secret_new_salt", required=True)
@@ -369,6 +414,17 @@ def quasi_identifier_group_sizes(spark: SparkSession, raw_root: str) -> DataFram
     return quality.quasi_identifier_group_sizes(raw_layer(spark, raw_root)["customers"], k)
 
 
+def k_anonymous_customers(spark: SparkSession, raw_root: str) -> DataFrame:
+    """De-identified customers with every place hidden that fewer than k people share."""
+    return k_anonymity.k_anonymous_customers(raw_layer(spark, raw_root)["customers"], salt_of(spark), int(setting(spark, "k", "5")))
+
+
+def summary_hot_keys(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Per order key: its rows in each table, the summary rows they make, and whether it is hot."""
+    threshold = int(setting(spark, "hot_threshold", "20"))
+    return quality.summary_hot_keys(raw_layer(spark, raw_root), salt_of(spark), threshold)
+
+
 def leakage_check(spark: SparkSession, raw_root: str) -> DataFrame:
     """Raw ids or review text found verbatim in any string column of the de-identified layer."""
     return quality.leakage_check(raw_layer(spark, raw_root), salt_of(spark))
@@ -491,6 +547,24 @@ def approx_payment_value_quantiles(spark: SparkSession, raw_root: str) -> DataFr
     return analytics.approx_payment_value_quantiles(raw_layer(spark, raw_root)["order_payments"])
 
 
+def delivery_distance_analysis(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Items, mean distance from seller to customer and mean freight per delivery time band."""
+    raw = raw_layer(spark, raw_root)
+    return distance.delivery_distance_analysis(raw["order_items"], raw["shop_orders"], raw["customers"], raw["sellers"], raw["geolocation"])
+
+
+def customer_cohort_retention(spark: SparkSession, raw_root: str) -> DataFrame:
+    """People per month of first purchase who bought again in each later month."""
+    raw = raw_layer(spark, raw_root)
+    return cohorts.customer_cohort_retention(raw["shop_orders"], raw["customers"])
+
+
+def payment_risk_analytics(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Payments and their value that belong to canceled or unavailable orders, per payment type."""
+    raw = raw_layer(spark, raw_root)
+    return payment_risk.payment_risk_analytics(raw["order_payments"], raw["shop_orders"])
+
+
 # ---- streaming --------------------------------------------------------------------------
 
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veiled_orders.schemas import RAW_LAYER_TABLES, RAW_SCHEMAS
@@ -62,16 +63,20 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence[object]], table: str)
 
 
 class RawLayer(Mapping[str, DataFrame]):
-    """Name -> DataFrame of the raw tables, read lazily from one folder of ``<name>.parquet`` files."""
+    """Name -> DataFrame of the raw tables, read lazily from one folder of ``<name>.parquet`` files.
 
-    def __init__(self, spark: SparkSession, root: str, tables: Iterable[str] | None = None):
+    The jobs that store a layer name its tables without a ``suffix``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tables: Iterable[str] | None = None, suffix: str = ".parquet"):
         self.spark = spark
         self.root = root
+        self.suffix = suffix
         self._names = tuple(tables) if tables is not None else RAW_LAYER_TABLES + ("role_grants",)
         self._frames: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, f"{name}.parquet")
+        return os.path.join(self.root, f"{name}{self.suffix}")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._names:
@@ -111,24 +116,54 @@ def register_layer(frames: Mapping[str, DataFrame], prefix: str) -> list[str]:
     return names
 
 
+#: Stands for a missing value while CSV is read: noncharacters, which no text may hold.
+_MISSING = "\uffff\uffff"
+_WHOLE = "^[+-]?[0-9]+$"
+_TIME = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?$"
+
+
+def _typed(field: T.StructField, table: str) -> Column:
+    """A column read as text, in its declared type; a value that doesn't fit it fails the job.
+
+    Nothing is rounded or cut off to fit. The error names the column, not the value, which may be
+    personal data.
+    """
+    text, kind = F.col(field.name), field.dataType
+    if isinstance(kind, T.StringType):
+        return text
+    value = text.try_cast(kind)
+    if isinstance(kind, T.DecimalType):
+        whole_digits = kind.precision - kind.scale
+        fits = value == text.try_cast(T.DecimalType(38, 38 - whole_digits))
+    else:
+        fits = value.isNotNull() & text.rlike(_TIME if isinstance(kind, T.TimestampNTZType) else _WHOLE)
+    unfit = F.raise_error(F.lit(f"table {table}: a value of {field.name} is no {kind.simpleString()}")).cast(kind)
+    return F.when(text.isNull() | F.coalesce(fits, F.lit(False)), value).otherwise(unfit).alias(field.name)
+
+
 def ingest_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a CSV export of a raw table with its declared schema, failing on malformed rows.
+    """Read the CSV export of a raw table in its declared types; any malformed row fails the job.
+
+    Exports have a header with the declared columns in order, commas between fields, and quotes around
+    text that holds commas, quotes (doubled) or line breaks. A quoted empty field is the empty string
+    and an unquoted one is NULL. Text is kept exactly, CR LF included. A row with too few or too many
+    fields, or a value that doesn't fit its type, is malformed.
 
-    Quoted fields may contain commas; review text may also contain line breaks, so only the
-    reviews table is read with ``multiLine`` (which stops Spark from splitting a file).
-    A quoted empty field is the empty string and an unquoted one is NULL.
+    Text may hold line breaks, so Spark reads each file in one piece: large tables should come as a
+    folder of many files.
     """
-    schema: T.StructType = RAW_SCHEMAS[table]
-    reader = (
-        spark.read.schema(schema)
+    schema = RAW_SCHEMAS[table]
+    fields = (
+        spark.read.schema(T.StructType([T.StructField(name, T.StringType()) for name in schema.names]))
         .option("header", True)
-        .option("escape", '"')
+        .option("enforceSchema", False)
         .option("mode", "FAILFAST")
-        .option("nullValue", "\0")  # cannot occur in text, so a quoted "" is not taken for NULL
+        .option("multiLine", True)
+        .option("lineSep", "\n")
+        .option("escape", '"')
+        .option("nullValue", _MISSING)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        .csv(path)
     )
-    if table == "order_reviews":
-        reader = reader.option("multiLine", True)
-    return reader.csv(path)
+    return fields.select(*[_typed(field, table) for field in schema])
