@@ -18,7 +18,8 @@ def great_circle_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> C
     half_lat = F.radians(lat2 - lat1) / 2
     half_lng = F.radians(lng2 - lng1) / 2
     square = F.pow(F.sin(half_lat), 2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * F.pow(F.sin(half_lng), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(square, F.lit(1.0))))
+    # Rounding may take the square beyond 1. (``least`` would turn NULL into 1.)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.when(square > 1, 1.0).otherwise(square)))
 
 
 def zip_centroids(geolocation: DataFrame) -> DataFrame:
