@@ -6,6 +6,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from veiled_orders import jobs
 from veiled_orders.functions import elapsed_days, elapsed_seconds
@@ -75,6 +76,21 @@ def test_wide_summary(raw, hot_rows):
     assert empty.customer_id_hash == h("") and empty.order_item_id is None and empty.product_id_hash is None
 
 
+def test_one_order_row_with_many_children_is_split(spark, raw):
+    """The product of one order's children is made by several tasks, with the rows of the plain join."""
+    many = dict(raw)
+    many["order_items"] = spark.range(60).selectExpr(
+        "'o1' AS order_id", "CAST(id AS INT) AS order_item_id", "'k1' AS product_id", "'s1' AS seller_id",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS shipping_limit_date", "CAST(id AS DECIMAL(12,2)) AS price", "CAST(1 AS DECIMAL(12,2)) AS freight_value",
+    )
+    many["order_payments"] = raw["order_payments"].crossJoin(spark.range(50)).drop("id")
+    plain = build_order_summary(many, SALT, hot_rows=None)
+    split = build_order_summary(many, SALT, hot_rows=100)
+    assert split.count() == 60 * 100 + 1 and split.exceptAll(plain).count() == 0
+    tasks = split.where(F.col("order_id_hash") == h("o1")).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 3
+
+
 def test_periods_ignore_the_session_time_zone(spark):
     times = spark.sql("SELECT TIMESTAMP_NTZ'2023-03-12 02:30:00' a, TIMESTAMP_NTZ'2023-03-15 02:45:00' b")
     zone = spark.conf.get("spark.sql.session.timeZone")

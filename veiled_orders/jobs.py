@@ -41,7 +41,7 @@ from veiled_orders.operators import analytics, cohorts, deidentify, distance, gr
 from veiled_orders.operators.access import visible_rows
 from veiled_orders.operators.preview import preview, preview_customers, report_previews
 from veiled_orders.operators.policy import apply_policy
-from veiled_orders.operators.summary import SUMMARY_COLUMNS, build_order_summary
+from veiled_orders.operators.summary import SUMMARY_COLUMNS, build_order_summary, summary_of_orders, visible_summary
 from veiled_orders.plans import curate, erasure, layer_jobs, named_layers, rekey, reports_job
 from veiled_orders.plans.publish import TableStore, is_missing_table
 from veiled_orders.schemas import RAW_SCHEMAS
@@ -140,8 +140,11 @@ def summary_row_count(spark: SparkSession, raw_root: str) -> DataFrame:
 
 
 def preview_summary(spark: SparkSession, raw_root: str) -> DataFrame:
-    """Any 20 rows of the wide summary, for inspection."""
-    return preview(order_summary_wide(spark, raw_root), 20)
+    """Any 20 rows of the wide summary, for inspection: those of the first 20 orders found."""
+    raw = raw_layer(spark, raw_root)
+    orders = raw["shop_orders"]
+    some = spark.createDataFrame(orders.limit(20).collect(), orders.schema)  # each has a summary row at least
+    return preview(summary_of_orders(raw, some, salt_of(spark)), 20)
 
 
 def preview_customers_job(spark: SparkSession, raw_root: str) -> DataFrame:
@@ -375,9 +378,7 @@ def role_visible_geo_report(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def role_visible_summary(spark: SparkSession, raw_root: str) -> DataFrame:
     """The wide summary rows the configured role is granted, by customer state."""
-    raw = raw_layer(spark, raw_root)
-    summary = build_order_summary(raw, salt_of(spark))
-    return visible_rows(summary, raw["role_grants"], setting(spark, "role", required=True), "customer_state")
+    return visible_summary(raw_layer(spark, raw_root), salt_of(spark), setting(spark, "role", required=True))
 
 
 # ---- data quality and privacy checks ----------------------------------------------------

@@ -392,7 +392,7 @@ def customer_repeat_orders(orders: DataFrame, customers: DataFrame) -> DataFrame
     NULL or empty id) would be their product, a person's count is the sum, over the person's
     customer keys, of each key's distinct orders, minus double counts. An order is counted
     twice only when it is linked to two or more of the person's customer keys, so pairs are
-    listed only for orders linked to several customer keys.
+    listed only for orders linked to several customer keys and people with several of them.
     """
     order_pairs = orders.select(
         id_key("customer_id").alias("customer_key"), id_key("order_id").alias("order_key")
@@ -403,9 +403,10 @@ def customer_repeat_orders(orders: DataFrame, customers: DataFrame) -> DataFrame
     per_key = order_pairs.groupBy("customer_key").agg(F.count(F.lit(1)).alias("n"))
     summed = person_pairs.join(per_key, "customer_key").groupBy("person").agg(F.sum("n").alias("summed"))
     shared = order_pairs.groupBy("order_key").agg(F.count(F.lit(1)).alias("links")).where("links >= 2")
+    several = person_pairs.groupBy("person").agg(F.count(F.lit(1)).alias("keys")).where("keys >= 2")
     overcount = (
         order_pairs.join(shared.select("order_key"), "order_key", "left_semi")
-        .join(person_pairs, "customer_key")
+        .join(person_pairs.join(several.select("person"), "person", "left_semi"), "customer_key")
         .groupBy("person", "order_key")
         .agg(F.count(F.lit(1)).alias("m"))
         .groupBy("person")
