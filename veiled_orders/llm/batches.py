@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Columns = Sequence[pa.Array]
+Table = TypeVar("Table")
+
+_worker_table: dict[str, Any] = {}
+
+
+def worker_table(name: str, make: Callable[[], Table]) -> Table:
+    """The table ``name`` of this worker process, which lives on between tasks.
+
+    A worker keeps one table at a time: that of the next operator takes the last one's place, so
+    memory doesn't grow along a pipeline.
+    """
+    if name not in _worker_table:
+        _worker_table.clear()
+        _worker_table[name] = make()
+    return _worker_table[name]
 
 
 def map_column(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -21,17 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veiled_orders.llm.batches import map_column, texts
+from veiled_orders.llm.batches import map_column, texts, worker_table
+from veiled_orders.storage import checkpoint_root
 
 #: Characters of the longest strings counted, the predicted one included.
 ORDER = 6
 DISCOUNT = 0.75
 #: Labelled documents of each class that the models are fitted on, at most, by a hash of their ids.
 FIT_DOCUMENTS = 4_000
-#: Strings with shared counts that a model keeps, the most widespread; others fall back further.
-SHARED_STRINGS = 1_000_000
 #: Words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 700_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -60,7 +60,6 @@ class Model:
         return found
 
 
-
 class _Evidence(dict):
     def __init__(self, model: Model):
         super().__init__()
@@ -76,40 +75,72 @@ class _Evidence(dict):
         return max(map(self.__getitem__, set(text.split())), default=0.0)
 
 
-def shared_counts(documents: DataFrame) -> dict[str, int]:
-    """For strings of under ``ORDER`` characters: the different characters before them in the whole corpus."""
+@dataclass
+class SharedCounts:
+    """How widespread strings are in the whole corpus: in how many different surroundings each occurs."""
+
+    strings: dict[str, int]  # different characters before the string
+    totals: dict[str, int]  # by context: the sum over all characters that follow it
+    kinds: dict[str, int]  # by context: how many characters follow it
+
+
+def substrings(words: set[str]) -> set[str]:
+    """All parts of the marked ``words`` of two to ``ORDER`` characters."""
+    text = "\n".join([f"^{word}$" for word in words])
+    windows = {text[i : i + ORDER].partition("\n")[0] for i in range(len(text))}
+    return {window[:n] for window in windows for n in range(2, len(window) + 1)}
+
+
+def shared_counts(documents: DataFrame, needed: Iterable[str]) -> SharedCounts:
+    """The counts that ``needed`` strings and what they fall back to have in all of ``documents``.
+
+    Every string of the corpus is counted, and the counts are stored in the shared folder. Only what
+    the needed strings ask for comes back, so the driver holds no more than their number.
+    """
+    spark = documents.sparkSession
+    path = f"{checkpoint_root(spark)}/shared-counts-{uuid.uuid4().hex}"
 
     def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = {w for text in batch.column(0).to_pylist() for w in set(text.split())}
-            runs = {run for word in words for run in _LETTERS.findall(word.lower())}
-            found = {s[i:] for run in runs for s in _strings(run) for i in range(len(s) - 1)}
+            words: set[str] = set()
+            for text in batch.column(0).to_pylist():
+                words.update(text.split())
+            found = substrings({run for word in words for run in _LETTERS.findall(word.lower())})
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string())], names=["string"])
 
     distinct = texts(documents).select("text").mapInArrow(strings, "string string").distinct()
-    counts = distinct.groupBy(F.expr("substring(string, 2)").alias("string")).count()
-    table = counts.orderBy(F.desc("count"), "string").limit(SHARED_STRINGS).toArrow()
-    return dict(zip(table["string"].to_pylist(), table["count"].to_pylist()))
+    distinct.groupBy(F.expr("substring(string, 2)").alias("string")).count().write.parquet(path)
+    counts = spark.read.parquet(path)
+
+    asked = {string[i:] for string in needed for i in range(1, len(string))}
+    contexts = {string[:-1] for string in asked} | {""}
+    context = F.expr("left(string, length(string) - 1)").alias("string")
+    totals = counts.groupBy(context).agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("kinds"))
+
+    def rows(table: DataFrame, of: set[str]) -> pa.Table:
+        return table.join(spark.createDataFrame(pa.table({"string": pa.array(list(of), pa.string())})), "string").toArrow()
+
+    own, above = rows(counts, asked), rows(totals, contexts)
+    names = above["string"].to_pylist()
+    return SharedCounts(
+        dict(zip(own["string"].to_pylist(), own["count"].to_pylist())),
+        dict(zip(names, above["total"].to_pylist())),
+        dict(zip(names, above["kinds"].to_pylist())),
+    )
 
 
-def _ratios(counts: list[dict[str, int]], shared: dict[str, int]) -> Model:
+def _ratios(counts: list[dict[str, int]], shared: SharedCounts) -> Model:
     """The model of ordinary (0) and toxic (1) string counts."""
-    totals: dict[str, int] = defaultdict(int)
-    kinds: dict[str, int] = defaultdict(int)
-    for string, count in shared.items():
-        totals[string[:-1]] += count
-        kinds[string[:-1]] += 1
     known: dict[str, float] = {}
 
     def fallback(string: str) -> float:
         """Probability of the last character after the others, by shared counts."""
         if string not in known:
             context = string[:-1]
-            shorter = fallback(string[1:]) if context else 1 / max(1, kinds.get("", 1))
-            total = totals.get(context, 0)
-            known[string] = (
-                (max(shared.get(string, 0) - DISCOUNT, 0) + DISCOUNT * kinds[context] * shorter) / total if total else shorter
-            )
+            shorter = fallback(string[1:]) if context else 1 / max(1, shared.kinds.get("", 1))
+            total = shared.totals.get(context, 0)
+            own = max(shared.strings.get(string, 0) - DISCOUNT, 0)
+            known[string] = (own + DISCOUNT * shared.kinds[context] * shorter) / total if total else shorter
         return known[string]
 
     seen = [(Counter(), Counter()) for _ in counts]
@@ -196,7 +227,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
         every[toxic][string] += count
         if not late:
             early[toxic][string] = count
-    shared = shared_counts(documents)
+    shared = shared_counts(documents, every[0].keys() | every[1].keys())
     unseen = evidence(sample.where("late"), _ratios(early, shared), keep=("toxic",)).toArrow()
     toxic = unseen["toxic"].to_numpy()
     model = _ratios(every, shared)
@@ -211,10 +242,10 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
 
 def evidence(documents: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns and the ``evidence`` of each whole text; none for a text without letters."""
-    shipped = documents.sparkSession.sparkContext.broadcast(model)
+    shipped, name = documents.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
 
     def found(column: pa.Array) -> list[pa.Array]:
-        words = _Evidence(shipped.value)
+        words = worker_table(f"evidence {name}", lambda: _Evidence(shipped.value))
         return [pa.array(map(words.of_text, column.to_pylist()), pa.float64())]
 
     return map_column(texts(documents), "text", "evidence double", found, keep)
