@@ -313,3 +313,46 @@ def test_pipeline_stages(spark, sf001, scratch):
         docs = kept
     assert docs.where("length < 1 OR length > 2048").count() == 0
     assert docs.count() > 0 and docs.where("ids IS NULL OR octet_length(ids) != 4 * length").count() == 0
+
+
+def test_pieces_hold_every_documents_ids_once(documents):
+    """Each document's pieces, in order, are its ids; each sequence is filled without gaps."""
+    packed = queries.pack_documents(documents.where("doc_id IS NOT NULL AND doc_id != 3")).collect()
+    of_document, of_sequence = defaultdict(list), defaultdict(list)
+    for r in packed:
+        of_document[r.doc_id].append(r)
+        of_sequence[r.sequence_id].append(r)
+        assert len(r.ids) == 4 * r.length
+    rebuilt = []
+    for doc_id, some in of_document.items():
+        some.sort(key=lambda r: r.start)
+        assert [r.start for r in some] == list(np.cumsum([0] + [r.length for r in some])[:-1])
+        assert {r.doc_tokens for r in some} == {sum(r.length for r in some)}
+        rebuilt.append((doc_id, b"".join(bytes(r.ids) for r in some)))
+    assert sorted(rebuilt) == [x for x in expected_ids(1) if x[0] not in (0, 3)]
+    assert sorted(of_sequence) == list(range(len(of_sequence)))
+    for some in of_sequence.values():
+        some.sort(key=lambda r: r.offset)
+        assert [r.offset for r in some] == list(np.cumsum([0] + [r.length for r in some])[:-1]) and some[-1].offset + some[-1].length <= 2048
+
+
+def test_ids_are_widened_in_place(spark):
+    rows = [(1, struct.pack("<3H", 1, 2, 65535), "a"), (2, None, "b"), (3, b"", None), (4, struct.pack("<H", 7), "d")]
+    table = spark.createDataFrame(rows, "n int, ids binary, x string").coalesce(1)
+    wide = [tuple(r) for r in byte_tokens.widened(table).orderBy("n").collect()]
+    assert wide == [(1, pack_ids([1, 2, 65535]), "a"), (2, None, "b"), (3, b"", None), (4, pack_ids([7]), "d")]
+    assert byte_tokens.widened(table.where("n > 9")).count() == 0
+
+
+def test_shared_counts_cover_the_whole_corpus(spark):
+    """What scoring asks for, against a count of all strings by hand."""
+    rows = spark.createDataFrame([(1, "anna hanna"), (2, "Nan an"), (3, None)], "doc_id long, text string").repartition(3)
+    words = {"^anna$", "^hanna$", "^nan$", "^an$"}
+    parts = {w[i : i + n] for w in words for n in range(2, toxicity.ORDER + 1) for i in range(len(w) - n + 1)}
+    counts = Counter(p[1:] for p in parts)
+    found = toxicity.shared_counts(rows, ["hanna$", "zan"])
+    asked = {"anna$", "nna$", "na$", "a$", "$", "an", "n"}
+    assert found.strings == {s: counts[s] for s in asked if s in counts}
+    for context in {s[:-1] for s in asked}:
+        following = {s: n for s, n in counts.items() if s[:-1] == context}
+        assert found.totals.get(context, 0) == sum(following.values()) and found.kinds.get(context, 0) == len(following)

@@ -52,8 +52,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(corpus: DataFrame) -> DataFrame:
     """``corpus`` cut and packed into sequences of at most 2,048 tokens: a row for each piece, with its packed 32-bit ``ids``."""
-    encoded = byte_tokens.encode(corpus, tokenizer("byte_bpe_50k.json"), end_id=1)
-    return packing.pack(packing.cut_into_pieces(encoded, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    encoded = byte_tokens.encode(corpus, tokenizer("byte_bpe_50k.json"), end_id=1, width=2)
+    return byte_tokens.widened(packing.pack(packing.cut_into_pieces(encoded, SEQUENCE_TOKENS, width=2), SEQUENCE_TOKENS))
 
 
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
