@@ -356,3 +356,16 @@ def test_shared_counts_cover_the_whole_corpus(spark):
     for context in {s[:-1] for s in asked}:
         following = {s: n for s, n in counts.items() if s[:-1] == context}
         assert found.totals.get(context, 0) == sum(following.values()) and found.kinds.get(context, 0) == len(following)
+
+
+def test_bitmaps_never_underestimate_what_sets_share():
+    draw = np.random.default_rng(6)
+    for _ in range(300):
+        n, m = draw.integers(1, 3000, 2)
+        both = draw.integers(0, min(n, m) + 1)
+        values = np.unique(draw.integers(0, 1 << 63, n + m, dtype=np.uint64))
+        x, y = np.sort(values[:n]), np.sort(np.concatenate([values[:both], values[n : n + m - both]]))
+        bound = shingle_join.most_common_members(shingle_join.wide_bitmap(x), shingle_join.wide_bitmap(y), len(x), len(y))
+        assert len(np.intersect1d(x, y)) <= bound
+        if not both and n > 100 and 0.75 < n / m < 1.33:
+            assert 175 * bound < 75 * (n + m)

@@ -78,6 +78,23 @@ def bitmap(values: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64)
 
 
+def wide_bitmap(values: np.ndarray) -> bytes:
+    """A bitmap with at least as many bits as the set has members, a power of two, so that no set fills its own."""
+    bits = max(64, 1 << (len(values) - 1).bit_length())
+    marks = np.zeros(bits, np.uint8)
+    marks[values % np.uint64(bits)] = 1
+    return np.packbits(marks).tobytes()
+
+
+def most_common_members(a: bytes, b: bytes, size_a: int, size_b: int) -> int:
+    """The most members that two sets can share, by their wide bitmaps; the longer one is folded to the other's length."""
+    x, y = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+    short = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(bits.reshape(-1, short), axis=0) for bits in (x, y))
+    alone_a, alone_b = int(np.bitwise_count(x & ~y).sum()), int(np.bitwise_count(y & ~x).sum())
+    return min(size_a - alone_a, size_b - alone_b)
+
+
 def anchors(values: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, int]:
     """A set's anchors, and how many of them also serve against larger sets."""
     if len(common):
@@ -108,18 +125,19 @@ def _profiles(documents: DataFrame, common: np.ndarray) -> DataFrame:
     shipped = documents.sparkSession.sparkContext.broadcast(common)
     id_type = documents.schema["doc_id"].dataType.simpleString()
     bits = ", ".join(f"{b} long" for b in _BITS)
-    names = ["doc_id", "node", "size", *_BITS, "anchors", "homes"]
+    names = ["doc_id", "node", "size", *_BITS, "wide", "anchors", "homes"]
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            nodes, sizes, maps, first, homes = [], [], [], [], []
+            nodes, sizes, maps, wide, first, homes = [], [], [], [], [], []
             for text in batch.column(1).to_pylist():
                 values = shingles(text)
                 sizes.append(len(values))
                 maps.append(bitmap(values))
                 node = xxhash.xxh3_64_intdigest(values.tobytes()) - (1 << 63) if len(values) else None
                 nodes.append(node)
+                wide.append(wide_bitmap(values) if node is not None else None)
                 if node is None or node in seen:
                     first.append(None)
                     homes.append(0)
@@ -131,10 +149,10 @@ def _profiles(documents: DataFrame, common: np.ndarray) -> DataFrame:
                 homes.append(home)
             columns = [batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64())]
             columns += [pa.array(column) for column in np.array(maps, np.int64).reshape(-1, BITMAP_WORDS).T]
-            columns += [pa.array(first, pa.list_(pa.int64())), pa.array(homes, pa.int64())]
+            columns += [pa.array(wide, pa.binary()), pa.array(first, pa.list_(pa.int64())), pa.array(homes, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    schema = f"doc_id {id_type}, node long, size long, {bits}, anchors array<long>, homes long"
+    schema = f"doc_id {id_type}, node long, size long, {bits}, wide binary, anchors array<long>, homes long"
     return texts(documents).select("doc_id", "text").mapInArrow(profile, schema)
 
 
@@ -149,9 +167,28 @@ def _may_link(a: str, b: str) -> Column:
     return 175 * overlap >= 75 * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
+def _possible(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) of nodes, with whether their wide bitmaps leave it ``possible`` that they link.
+
+    The short bitmaps are full for long texts, whose sets would be the largest to fetch and compare.
+    """
+
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*[column.to_pylist() for column in batch.columns[2:]])
+            possible = [175 * most_common_members(x, y, n, m) >= 75 * (n + m) for x, y, n, m in rows]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(possible, pa.bool_())], names=["a", "b", "possible"])
+
+    sided = pairs
+    for side, bits, size in (("a", "x", "n"), ("b", "y", "m")):
+        sided = sided.join(nodes.select(F.col("node").alias(side), F.col("wide").alias(bits), F.col("size").alias(size)), side)
+    return sided.select("a", "b", "x", "y", "n", "m").mapInArrow(bounded, "a long, b long, possible boolean")
+
+
 def _verified(documents: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Of ``pairs`` (a, b) of nodes, those that link by the exact intersection of their sets."""
+    """Of stored ``pairs`` (a, b) of nodes, those that link by the exact intersection of their sets."""
     spark = documents.sparkSession
+    pairs = pairs.where("possible")
     wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_PLACES)) + 1  # blocks of places start at 1
     marks = nodes.join(wanted, "node", "left_semi").select(place.alias("place"))
@@ -206,7 +243,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{base}/{name}")
 
     profiles = stored(_profiles(documents, _common_shingles(documents)), "profiles")
-    nodes = profiles.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("size", *_BITS)])
+    nodes = profiles.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("size", *_BITS, "wide")])
     nodes = stored(nodes, "nodes")
 
     anchored = profiles.where("anchors IS NOT NULL").select("node", "size", "homes", F.posexplode("anchors").alias("place", "anchor"))
@@ -215,7 +252,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     a, b = (nodes.select(F.col("node").alias(side), F.struct("size", *_BITS).alias(f"of_{side}")) for side in "ab")
     first = leader_pairs(tiles, "node").join(a, "a").join(b, "b").where(_may_link("of_a", "of_b")).select("a", "b")
-    links = stored(_verified(documents, nodes, stored(first, "first")), "links")
+    links = stored(_verified(documents, nodes, stored(_possible(nodes, first), "first")), "links")
     joined = stored(connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "joined")
 
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(4 / 3))).cast("int")
@@ -228,7 +265,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     by_size = "component_a != component_b AND (of_a.size < of_b.size OR of_a.size = of_b.size AND node_a != node_b) AND 4 * of_a.size >= 3 * of_b.size"
     rest = small.join(large, ["anchor", "band"]).where(by_size).where(_may_link("of_a", "of_b"))
     rest = rest.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
-    more = _verified(documents, nodes, stored(rest, "rest"))
+    more = _verified(documents, nodes, stored(_possible(nodes, rest), "rest"))
     every = stored(links.unionByName(more), "all_links")
 
     classes = nodes.select("node", "doc_id").join(connected_components(every.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "node", "left")
