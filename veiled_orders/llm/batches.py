@@ -28,6 +28,11 @@ def worker_table(name: str, make: Callable[[], Table]) -> Table:
     return _worker_table[name]
 
 
+def free_worker_table() -> None:
+    """Drop the table that an earlier operator left in this worker process."""
+    _worker_table.clear()
+
+
 def map_column(
     rows: DataFrame, column: str, fields: str, function: Callable[[pa.Array], Columns], keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:

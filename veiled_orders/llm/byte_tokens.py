@@ -20,8 +20,8 @@ from tokenizers import Tokenizer
 
 from veiled_orders.llm.batches import map_column, texts, worker_table
 
-#: Words a worker remembers before it starts afresh; bounds its memory to about 250 MB.
-REMEMBERED_WORDS = 900_000
+#: Words a worker remembers before it starts afresh; bounds its memory to about 200 MB.
+REMEMBERED_WORDS = 700_000
 
 #: What the pre-tokenizer of byte-level vocabularies cuts text into.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veiled_orders.llm.batches import texts
+from veiled_orders.llm.batches import texts, worker_table
 from veiled_orders.llm.leaders import leader_pairs, with_leaders
 from veiled_orders.operators.graph import connected_components
 from veiled_orders.storage import checkpoint_root
@@ -47,16 +47,14 @@ class _WordHashes(dict):
         return value
 
 
-_hashes = _WordHashes()
-
-
 def shingles(text: str) -> np.ndarray:
     """The sorted, distinct 64-bit hashes of a text's five-word shingles.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. A text of fewer words
     is one shingle; a text without words has none.
     """
-    words = np.array(list(map(_hashes.__getitem__, text.encode().lower().split())), np.uint64)
+    hashes = worker_table("hashes of words", _WordHashes)
+    words = np.array(list(map(hashes.__getitem__, text.encode().lower().split())), np.uint64)
     if not len(words):
         return words
     if len(words) < WORDS:
@@ -131,8 +129,8 @@ def _profiles(documents: DataFrame, common: np.ndarray) -> DataFrame:
         seen: set[int] = set()
         for batch in batches:
             nodes, sizes, maps, wide, first, homes = [], [], [], [], [], []
-            for text in batch.column(1).to_pylist():
-                values = shingles(text)
+            for text in batch.column(1):
+                values = shingles(text.as_py())
                 sizes.append(len(values))
                 maps.append(bitmap(values))
                 node = xxhash.xxh3_64_intdigest(values.tobytes()) - (1 << 63) if len(values) else None
@@ -142,7 +140,7 @@ def _profiles(documents: DataFrame, common: np.ndarray) -> DataFrame:
                     first.append(None)
                     homes.append(0)
                     continue
-                if len(seen) < 1_000_000:
+                if len(seen) < 200_000:
                     seen.add(node)
                 own, home = anchors(values, shipped.value)
                 first.append(own.view(np.int64))

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from veiled_orders.llm.batches import map_column, texts, worker_table
+from veiled_orders.llm.batches import free_worker_table, map_column, texts, worker_table
 from veiled_orders.storage import checkpoint_root
 
 #: Characters of the longest strings counted, the predicted one included.
@@ -31,7 +31,7 @@ DISCOUNT = 0.75
 #: Labelled documents of each class that the models are fitted on, at most, by a hash of their ids.
 FIT_DOCUMENTS = 4_000
 #: Words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 500_000
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -101,10 +101,11 @@ def shared_counts(documents: DataFrame, needed: Iterable[str]) -> SharedCounts:
     path = f"{checkpoint_root(spark)}/shared-counts-{uuid.uuid4().hex}"
 
     def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_table()
         for batch in batches:
             words: set[str] = set()
-            for text in batch.column(0).to_pylist():
-                words.update(text.split())
+            for text in batch.column(0):  # one at a time: a list of them all would take as much memory again
+                words.update(text.as_py().split())
             found = substrings({run for word in words for run in _LETTERS.findall(word.lower())})
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.string())], names=["string"])
 
@@ -206,6 +207,7 @@ def fit(documents: DataFrame, labels: DataFrame) -> Model:
     sample = texts(documents).select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "toxic", "late")
 
     def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker_table()
         for batch in batches:
             words: dict[tuple[int, bool], Counter] = defaultdict(Counter)
             for text, toxic, late in zip(*(c.to_pylist() for c in batch.columns)):
@@ -246,7 +248,7 @@ def evidence(documents: DataFrame, model: Model, keep: tuple[str, ...] = ("doc_i
 
     def found(column: pa.Array) -> list[pa.Array]:
         words = worker_table(f"evidence {name}", lambda: _Evidence(shipped.value))
-        return [pa.array(map(words.of_text, column.to_pylist()), pa.float64())]
+        return [pa.array((words.of_text(text.as_py()) for text in column), pa.float64())]
 
     return map_column(texts(documents), "text", "evidence double", found, keep)
 
