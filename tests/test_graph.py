@@ -1,7 +1,10 @@
 """Graph export: components against a union-find brute force, edges and triples on small data."""
 
+import hashlib
+from decimal import Decimal
+
 from veiled_orders.operators import graph
-from veiled_orders.sources.raw import RawLayer
+from veiled_orders.sources.raw import RawLayer, from_rows
 
 
 def union_find_components(edges):
@@ -72,3 +75,14 @@ def test_triples_cover_the_nine_classes(spark, sf001):
         "Customer", "Seller", "Product", "ProductCategory", "Order", "OrderItem", "Payment", "Review", "Geolocation")}
     assert triples.where("object is null").count() == 0
     assert triples.count() == triples.distinct().count()
+
+
+def test_places_share_the_node_of_their_zip(spark):
+    points = [(7, Decimal("-23.59"), Decimal("-0.04"), "São ", "SP"), (7, Decimal("-23.51"), Decimal("4"), "São ", None), (None, None, None, None, "RJ")]
+    found = {tuple(r) for r in graph.geolocation_triples(from_rows(spark, points * 2, "geolocation"), "salt").collect()}
+    seven, none = ("Geolocation/" + hashlib.sha256(f"{z}salt".encode()).hexdigest() for z in ("7", ""))
+    assert found == {
+        (seven, "rdf:type", "eco:Geolocation", None), (seven, "eco:geoLat", "-23.5", "xsd:decimal"), (seven, "eco:geoLng", "0.0", "xsd:decimal"),
+        (seven, "eco:geoLng", "4.0", "xsd:decimal"), (seven, "eco:geoCity", "São ", "xsd:string"), (seven, "eco:geoState", "SP", "xsd:string"),
+        (none, "rdf:type", "eco:Geolocation", None), (none, "eco:geoState", "RJ", "xsd:string"),
+    }

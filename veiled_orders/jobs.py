@@ -351,6 +351,11 @@ def entity_triples(spark: SparkSession, raw_root: str) -> DataFrame:
     return graph.entity_triples(raw_layer(spark, raw_root), salt_of(spark))
 
 
+def geolocation_triples(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Places as triples: hashed zip nodes with truncated coordinates, city and state."""
+    return graph.geolocation_triples(raw_layer(spark, raw_root)["geolocation"], salt_of(spark))
+
+
 def relationship_edges(spark: SparkSession, raw_root: str) -> DataFrame:
     """The nine ontology relationships between pseudonymised entities as distinct edges."""
     return graph.relationship_edges(raw_layer(spark, raw_root), salt_of(spark))

@@ -185,6 +185,30 @@ def entity_triples(raw: Mapping[str, DataFrame], salt: str, include_locations: b
     return _union(frames).distinct()
 
 
+def geolocation_triples(geolocation: DataFrame, salt: str) -> DataFrame:
+    """Geolocation rows as distinct triples of the ontology's Geolocation class, one node per zip prefix.
+
+    Prefixes are hashed (NULL as '') and coordinates truncated toward zero to one decimal. The points
+    of a prefix share its node, which shows who lives close together, so this export is a job of
+    its own, for callers that choose it.
+    """
+    node = _node("Geolocation", hash_id(F.col("geolocation_zip_code_prefix").cast("string"), salt))
+    points = deidentify_geolocation(geolocation.withColumn("node", node), keep=("node",)).distinct()
+
+    def triple(predicate: str, value: Column, datatype: str | None) -> Column:
+        return F.struct(F.lit(predicate).alias("predicate"), value.alias("object"), F.lit(datatype).cast("string").alias("datatype"))
+
+    triples = F.array(
+        triple("rdf:type", F.lit("eco:Geolocation"), None),
+        triple("eco:geoLat", F.col("geolocation_lat").cast("string"), "xsd:decimal"),
+        triple("eco:geoLng", F.col("geolocation_lng").cast("string"), "xsd:decimal"),
+        triple("eco:geoCity", F.col("geolocation_city"), "xsd:string"),
+        triple("eco:geoState", F.col("geolocation_state"), "xsd:string"),
+    )
+    exploded = points.select(F.col("node").alias("subject"), F.explode(triples).alias("t"))
+    return exploded.select("subject", "t.predicate", "t.object", "t.datatype").where(F.col("object").isNotNull()).distinct()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as (src, dst) rows of any one type.
 
