@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from veiled_orders.operators.baskets import categories_bought_together
 from veiled_orders.operators.cohorts import customer_cohort_retention
 from veiled_orders.operators.deidentify import deidentify_customers
 from veiled_orders.operators.distance import delivery_distance_analysis
@@ -116,3 +117,15 @@ def test_every_place_left_is_shared_by_k_people(spark, odd, k):
     rows = k_anonymous_customers(RawLayer(spark, odd)["customers"], "s", k).collect()
     assert all(len(people) >= k for people in people_by_place(rows).values())
     assert rows or k == 10_000
+
+
+def test_categories_of_the_same_people(spark):
+    """ann buys tea and cups in two orders, bob both at once, eve only tea, and zed only hats."""
+    product = (None,) * 7
+    report = categories_bought_together(
+        from_rows(spark, [(o, 1, p, "s", None, None, None) for o, p in (("o1", "tea"), ("o2", "cup"), ("o3", "tea"), ("o3", "cup"), ("o3", "cup"), ("o4", "tea"), ("o5", "hat"), ("o5", "odd"))], "order_items"),
+        from_rows(spark, [(p, c, *product) for p, c in (("tea", "Tea"), ("cup", "cups"), ("cup", "cups"), ("hat", "hats"), ("odd", None))], "products"),
+        from_rows(spark, [order("o1", "c1"), order("o2", "c2"), order("o3", "c3"), order("o4", "c4"), order("o5", "c5")], "shop_orders"),
+        from_rows(spark, [("c1", "ann", 1, "a", "SP"), ("c2", "ann", 1, "a", "SP"), ("c3", "bob", 1, "a", "SP"), ("c4", "eve", 1, "a", "SP"), ("c5", "zed", 1, "a", "SP")], "customers"),
+    )
+    assert [tuple(r) for r in report.collect()] == [("Tea", "cups", 2, 3, 2, pytest.approx(2 * 4 / 6))]

@@ -37,7 +37,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from veiled_orders.functions import redact_salt_in_plans
-from veiled_orders.operators import analytics, cohorts, deidentify, distance, graph, k_anonymity, payment_risk, quality, reports
+from veiled_orders.operators import analytics, baskets, cohorts, deidentify, distance, graph, k_anonymity, payment_risk, quality, reports
 from veiled_orders.operators.access import visible_rows
 from veiled_orders.operators.preview import preview, preview_customers, report_previews
 from veiled_orders.operators.policy import apply_policy
@@ -565,6 +565,12 @@ def customer_cohort_retention(spark: SparkSession, raw_root: str) -> DataFrame:
     return cohorts.customer_cohort_retention(raw["shop_orders"], raw["customers"])
 
 
+def categories_bought_together(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Pairs of product categories that the same people buy, and how much more often than by chance."""
+    raw = raw_layer(spark, raw_root)
+    return baskets.categories_bought_together(raw["order_items"], raw["products"], raw["shop_orders"], raw["customers"])
+
+
 def payment_risk_analytics(spark: SparkSession, raw_root: str) -> DataFrame:
     """Payments and their value that belong to canceled or unavailable orders, per payment type."""
     raw = raw_layer(spark, raw_root)
