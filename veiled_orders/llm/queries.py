@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veiled_orders.llm import (
-    byte_tokens, credentials, exact_dedup, fuzzy_lines, middle_spans, packing, pieces, sharding, shingle_join, spot_signatures,
+    byte_tokens, credentials, exact_dedup, fuzzy_lines, middle_spans, packing, pieces, sharding, shingle_join,
     token_counts, token_files, toxicity, word_runs,
 )
 from veiled_orders.storage import checkpoint_root
@@ -115,33 +115,6 @@ def near_equal_lines(spark: SparkSession, folder: str) -> DataFrame:
     return fuzzy_lines.mark_lines(documents(spark, folder))
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """The fingerprint of every document and of an edited text, with their likeness.
-
-    The edited text has the last half of its characters replaced by the start of the next
-    document. The next document's likeness shows what unrelated texts have in common.
-    ``component_id`` is the smallest id among a document's near copies by fingerprint.
-    """
-    ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    corpus = documents(spark, folder)
-    rows = spot_signatures.with_next(corpus, ranges).withColumn("node", spot_signatures.set_key(F.col("signatures")))
-    rows = rows.join(spot_signatures.near_classes(corpus), "node")
-    length = F.char_length("text")
-    half = F.floor(length / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), length - half), F.substring("next_text", F.lit(1), half))
-    rows = rows.withColumn("edited", edited).withColumn("edited_signatures", spot_signatures.signatures(F.col("edited")))
-    return rows.select(
-        "doc_id",
-        length.cast("long").alias("n_chars"),
-        F.sha2("edited", 256).alias("edited_sha256"),
-        spot_signatures.fingerprint(F.col("signatures")).alias("fingerprint"),
-        spot_signatures.fingerprint(F.col("edited_signatures")).alias("edited_fingerprint"),
-        spot_signatures.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
-        spot_signatures.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"),
-        "component_id",
-    )
-
-
 def span_list(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
