@@ -245,8 +245,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nodes = stored(nodes, "nodes")
 
     anchored = profiles.where("anchors IS NOT NULL").select("node", "size", "homes", F.posexplode("anchors").alias("place", "anchor"))
-    anchored = anchored.select("anchor", "node", "size", (F.col("place") < F.col("homes")).alias("home"))
-    tiles = stored(with_leaders(anchored, "anchor", "node"), "tiles")
+    anchored = anchored.select("anchor", "node", "size", "place", (F.col("place") < F.col("homes")).alias("home"))
+    tiles = stored(with_leaders(anchored, "anchor", "node", "place"), "tiles")
 
     a, b = (nodes.select(F.col("node").alias(side), F.struct("size", *_BITS).alias(f"of_{side}")) for side in "ab")
     first = leader_pairs(tiles, "node").join(a, "a").join(b, "b").where(_may_link("of_a", "of_b")).select("a", "b")
@@ -254,14 +254,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     joined = stored(connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "joined")
 
     band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(4 / 3))).cast("int")
-    open_tiles = tiles.join(joined, "node", "left").select("anchor", "node", "home", F.coalesce("component", "node").alias("component"), band.alias("band"))
+    open_tiles = tiles.join(joined, "node", "left").select("anchor", "node", "place", "home", F.coalesce("component", "node").alias("component"), band.alias("band"))
     mixed = open_tiles.groupBy("anchor").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("anchor")
     profile = nodes.select("node", F.struct("size", *_BITS).alias("of"))
     open_tiles = open_tiles.join(mixed, "anchor", "left_semi").join(profile, "node")
-    small = open_tiles.where("home").select("anchor", F.explode(F.array("band", F.col("band") + 1)).alias("band"), *[F.col(c).alias(f"{c}_a") for c in ("node", "of", "component")])
-    large = open_tiles.select("anchor", "band", *[F.col(c).alias(f"{c}_b") for c in ("node", "of", "component")])
+    small = open_tiles.where("home").select("anchor", F.explode(F.array("band", F.col("band") + 1)).alias("band"), *[F.col(c).alias(f"{c}_a") for c in ("node", "of", "place", "component")])
+    large = open_tiles.select("anchor", "band", *[F.col(c).alias(f"{c}_b") for c in ("node", "of", "place", "component")])
     by_size = "component_a != component_b AND (of_a.size < of_b.size OR of_a.size = of_b.size AND node_a != node_b) AND 4 * of_a.size >= 3 * of_b.size"
-    rest = small.join(large, ["anchor", "band"]).where(by_size).where(_may_link("of_a", "of_b"))
+    # A pair's first common anchor is in a tile, and before it in their order the sets have nothing in common.
+    after = "175 * least(of_a.size - place_a, of_b.size - place_b) >= 75 * (of_a.size + of_b.size)"
+    rest = small.join(large, ["anchor", "band"]).where(by_size).where(after).where(_may_link("of_a", "of_b"))
     rest = rest.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
     more = _verified(documents, nodes, stored(_possible(nodes, rest), "rest"))
     every = stored(links.unionByName(more), "all_links")
