@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 _FLIPS = [k << 61 for k in range(-4, 4) if k]
 
 
+def shared_groups(members: DataFrame, group: str, member: str) -> DataFrame:
+    """The ``members`` of each ``group`` that has at least two."""
+    groups = members.groupBy(group).agg(F.min(member).alias("low"), F.max(member).alias("high")).where("low != high")
+    return members.join(groups.select(group), group, "left_semi")
+
+
 def with_leaders(members: DataFrame, group: str, member: str, place: str | None = None) -> DataFrame:
     """``members`` of each ``group`` that has at least two, beside the group's ``leaders``.
 
@@ -20,16 +26,15 @@ def with_leaders(members: DataFrame, group: str, member: str, place: str | None
     pairs: the one that comes first by ``place``, the group's place among those of a member, which
     must follow one order for all members.
     """
-    own_place = F.col(place) if place else F.lit(0)
+    places = F.sum(F.col(place) if place else F.lit(0)).alias("places")  # least for the group that comes first for each member
     picked = [F.min(F.col(member).bitwiseXOR(F.lit(flip))).alias(f"pick{k}") for k, flip in enumerate(_FLIPS)]
     # Sums of hashes tell sets of members apart; 31 bits of each can't overflow the sum.
     marks = [F.sum(F.shiftrightunsigned(F.xxhash64(member, F.lit(k)), 33)).alias(f"mark{k}") for k in range(2)]
-    first = F.min(F.struct(F.col(member).alias("low"), own_place.alias("place"))).alias("first")
-    groups = members.groupBy(group).agg(first, F.max(member).alias("high"), F.count("*").alias("size"), *picked, *marks)
-    groups = groups.where("first.low != high")
-    leaders = F.array_distinct(F.array("first.low", "high", *[F.col(f"pick{k}").bitwiseXOR(F.lit(flip)) for k, flip in enumerate(_FLIPS)]))
-    same = groups.groupBy(F.col("first.low").alias("low"), "high", "size", "mark0", "mark1")
-    kept = same.agg(F.min(F.struct(F.col("first.place"), F.col(group), leaders.alias("leaders"))).alias("kept"))
+    ends = [F.min(member).alias("low"), F.max(member).alias("high"), F.count("*").alias("size")]
+    groups = members.groupBy(group).agg(*ends, places, *picked, *marks).where("low != high")
+    leaders = F.array_distinct(F.array("low", "high", *[F.col(f"pick{k}").bitwiseXOR(F.lit(flip)) for k, flip in enumerate(_FLIPS)]))
+    same = groups.groupBy("low", "high", "size", "mark0", "mark1")
+    kept = same.agg(F.min(F.struct("places", group, leaders.alias("leaders"))).alias("kept"))
     return members.join(kept.select(f"kept.{group}", "kept.leaders"), group)
 
 

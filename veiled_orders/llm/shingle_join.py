@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veiled_orders.llm.batches import texts, worker_table
-from veiled_orders.llm.leaders import leader_pairs, with_leaders
+from veiled_orders.llm.leaders import leader_pairs, shared_groups, with_leaders
 from veiled_orders.operators.graph import connected_components
 from veiled_orders.storage import checkpoint_root
 
@@ -246,7 +246,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     anchored = profiles.where("anchors IS NOT NULL").select("node", "size", "homes", F.posexplode("anchors").alias("place", "anchor"))
     anchored = anchored.select("anchor", "node", "size", "place", (F.col("place") < F.col("homes")).alias("home"))
-    tiles = stored(with_leaders(anchored, "anchor", "node", "place"), "tiles")
+    shared = stored(shared_groups(anchored, "anchor", "node"), "shared")  # most anchors are in one set only
+    tiles = stored(with_leaders(shared, "anchor", "node", "place"), "tiles")
 
     a, b = (nodes.select(F.col("node").alias(side), F.struct("size", *_BITS).alias(f"of_{side}")) for side in "ab")
     first = leader_pairs(tiles, "node").join(a, "a").join(b, "b").where(_may_link("of_a", "of_b")).select("a", "b")
