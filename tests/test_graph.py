@@ -1,8 +1,12 @@
 """Graph export: components against a union-find brute force, edges and triples on small data."""
 
+import glob
 import hashlib
 from decimal import Decimal
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
 from veiled_orders.operators import graph
 from veiled_orders.sources.raw import RawLayer, from_rows
 
@@ -86,3 +90,27 @@ def test_places_share_the_node_of_their_zip(spark):
         (seven, "eco:geoLng", "4.0", "xsd:decimal"), (seven, "eco:geoCity", "São ", "xsd:string"), (seven, "eco:geoState", "SP", "xsd:string"),
         (none, "rdf:type", "eco:Geolocation", None), (none, "eco:geoState", "RJ", "xsd:string"),
     }
+
+
+def test_components_shuffle_and_store_numbers_instead_of_names(spark, monkeypatch, scratch):
+    """Long names are written once per node, not with every edge and round."""
+    monkeypatch.setattr(graph, "checkpoint_root", lambda _: scratch)
+    named = F.concat(F.lit("Order/"), F.sha2(F.col("id").cast("string"), 256))
+    edges = spark.range(2000).select(named.alias("src"), F.lead(named).over(Window.orderBy("id")).alias("dst"))
+    assert graph.connected_components(edges).select("component").distinct().count() == 1
+    stored = [spark.read.parquet(path) for path in glob.glob(f"{scratch}/components-*/*")]
+    texts = [rows for rows in stored if "string" in dict(rows.dtypes).values()]
+    assert len(stored) > 5 and sum(rows.count() for rows in texts) == 2001  # each node, and the one component
+
+
+def test_components_are_right_when_two_nodes_get_the_same_number(spark, monkeypatch):
+    """The hash is replaced by one that can't tell some nodes apart with the first seed."""
+    whole = F.xxhash64
+
+    def weak(node, *seed):
+        return F.when(seed[0] == 0, F.length(node).cast("long")).otherwise(whole(node, *seed))
+
+    monkeypatch.setattr(graph.F, "xxhash64", weak)
+    edges = [("a", "bb"), ("c", "ddd"), ("eeee", "eeee")]
+    got = {r.node: r.component for r in graph.connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
+    assert got == {"a": "a", "bb": "a", "c": "c", "ddd": "c", "eeee": "eeee"}
