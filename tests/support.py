@@ -104,3 +104,24 @@ def assert_same_rows(df, sf_dir: str, sql: str, float_places: int = 6) -> None:
         raise AssertionError(
             f"{len(got)} rows vs {len(want)} expected; unexpected {extra}; missing {missing}"
         )
+
+
+def most_counted(df, metric: str) -> int:
+    """The largest value of a metric, such as ``numOutputRows``, among the nodes of the plan that ran for ``df``."""
+    df.collect()
+
+    def values(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from values(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from values(node.plan())
+        else:
+            found = node.metrics().get(metric)
+            if found.isDefined():
+                yield found.get().value()
+            children = node.children()
+            for n in range(children.size()):
+                yield from values(children.apply(n))
+
+    return max(values(df._jdf.queryExecution().executedPlan()), default=0)

@@ -14,6 +14,7 @@ from veiled_orders.operators.k_anonymity import k_anonymous_customers
 from veiled_orders.operators.payment_risk import payment_risk_analytics
 from veiled_orders.operators.quality import summary_hot_keys, summary_row_count
 from veiled_orders.sources.raw import RawLayer, from_rows
+from tests.support import most_counted
 
 
 def order(order_id, customer_id, bought=None, delivered=None, status="delivered"):
@@ -129,3 +130,31 @@ def test_categories_of_the_same_people(spark):
         from_rows(spark, [("c1", "ann", 1, "a", "SP"), ("c2", "ann", 1, "a", "SP"), ("c3", "bob", 1, "a", "SP"), ("c4", "eve", 1, "a", "SP"), ("c5", "zed", 1, "a", "SP")], "customers"),
     )
     assert [tuple(r) for r in report.collect()] == [("Tea", "cups", 2, 3, 2, pytest.approx(2 * 4 / 6))]
+
+
+def test_orders_and_people_without_customer_id_are_not_paired_out(spark):
+    """All of them share the one id that NULL stands for."""
+    many = range(300)
+    start = dt.datetime(2024, 1, 1)
+    orders = from_rows(spark, [order(f"o{n}", None, start, start + dt.timedelta(days=2)) for n in many], "shop_orders")
+    people = from_rows(spark, [(None, f"u{n}", n, "a", "SP") for n in many], "customers")
+    items = from_rows(spark, [(f"o{n}", 1, ("tea", "cup")[n % 2], "s", None, None, Decimal("1.00")) for n in many], "order_items")
+    products = from_rows(spark, [(p, p, *(None,) * 7) for p in ("tea", "cup")], "products")
+    together = categories_bought_together(items, products, orders, people)
+    assert [tuple(r) for r in together.collect()] == [("cup", "tea", 300, 300, 300, 1.0)]
+    assert most_counted(together, "numOutputRows") < 3000
+
+    sellers = from_rows(spark, [("s", 1, "a", "SP")], "sellers")
+    places = from_rows(spark, [(n, Decimal(0), Decimal(0), "a", "SP") for n in many], "geolocation")
+    distances = delivery_distance_analysis(items, orders, people, sellers, places)
+    assert [tuple(r) for r in distances.collect()] == [("0-3_days", 90_000, 90_000, 0.0, Decimal("1.00"))]
+    assert most_counted(distances, "numOutputRows") < 3000
+
+
+def test_customers_are_not_gathered_by_state(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = k_anonymous_customers(RawLayer(spark, sf001)["customers"], "s")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan

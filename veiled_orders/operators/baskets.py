@@ -14,17 +14,18 @@ def categories_bought_together(items: DataFrame, products: DataFrame, orders: Da
     A person is a customer_unique_id, NULL and '' as one; everything they ever ordered counts. ``lift``
     is 1 for categories that have nothing to do with each other.
 
-    Orders are reduced to distinct categories and distinct people before they meet, and people to their
-    sets of categories, which many share: pairs are listed once per different set.
+    Orders are reduced to the distinct categories of each customer id before they meet the people of that
+    id, so an id that many orders and many people share makes at most a row per person and category. People
+    are reduced to their sets of categories, which many share: pairs are listed once per different set.
     """
     sold = items.select(id_key("order_id").alias("order_key"), id_key("product_id").alias("product_key")).distinct()
     named = products.where(F.col("product_category_name").isNotNull()).select(id_key("product_id").alias("product_key"), "product_category_name")
     categories = sold.join(named.distinct(), "product_key").select("order_key", F.col("product_category_name").alias("category")).distinct()
     placed = orders.select(id_key("order_id").alias("order_key"), id_key("customer_id").alias("customer_key")).distinct()
     people = customers.select(id_key("customer_id").alias("customer_key"), id_key("customer_unique_id").alias("person")).distinct()
-    buyers = placed.join(people, "customer_key").select("order_key", "person").distinct()
+    ordered = categories.join(placed, "order_key").select("customer_key", "category").distinct()
 
-    bought = categories.join(buyers, "order_key").groupBy("person").agg(F.array_sort(F.collect_set("category")).alias("categories"))
+    bought = ordered.join(people, "customer_key").groupBy("person").agg(F.array_sort(F.collect_set("category")).alias("categories"))
     sets = bought.groupBy("categories").agg(F.count(F.lit(1)).alias("n"))
     each = sets.select(F.explode("categories").alias("category"), "n").groupBy("category").agg(F.sum("n").alias("people"))
     everyone = sets.agg(F.sum("n").alias("everyone"))  # one row
