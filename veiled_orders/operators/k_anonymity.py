@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from veiled_orders.operators.deidentify import deidentify_customers
+from veiled_orders.operators.joins import read_if_small
 
 _PERSON = "customer_unique_id_hash"
 
@@ -20,7 +21,8 @@ def k_anonymous_customers(customers: DataFrame, salt: str, k: int = 5) -> DataFr
     (state, city) pair that is left is shared by at least ``k`` people.
 
     People are counted on distinct (state, city, person) rows, and only the places to hide are joined
-    back to the customers, so a state with a large share of them isn't gathered anywhere.
+    back to the customers. They are few and go to every task, so a state or city with a large share of
+    the customers isn't gathered anywhere.
     """
     rows = deidentify_customers(customers, salt)
     people = rows.select("customer_state", "customer_city", _PERSON).distinct()
@@ -32,6 +34,7 @@ def k_anonymous_customers(customers: DataFrame, salt: str, k: int = 5) -> DataFr
         .where(F.col("people") < k)
         .select(F.col("customer_state").alias("small_state"), F.col("customer_city").alias("small_city"))
     )
+    small_cities = read_if_small(small_cities)
 
     def in_small_city(of: DataFrame) -> list:
         return [of["customer_state"].eqNullSafe(small_cities["small_state"]), of["customer_city"] == small_cities["small_city"]]
@@ -45,6 +48,7 @@ def k_anonymous_customers(customers: DataFrame, salt: str, k: int = 5) -> DataFr
         .where(F.col("people") < k)
         .select(F.col("customer_state").alias("hidden_state"))
     )
+    small_states = read_if_small(small_states)
     without_place = without_city.where(F.col("customer_state").isNull()).unionByName(
         without_city.join(small_states, F.col("customer_state") == F.col("hidden_state"), "left_semi")
     )
