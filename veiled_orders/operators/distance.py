@@ -40,9 +40,10 @@ def delivery_distance_analysis(
     Each item row meets every order row of its order, every customer row of that order and every
     seller row of its seller; distances run between the zip prefixes of customer and seller.
 
-    Only zips matter for the distance. Items are therefore reduced to (order, seller zip) and orders
-    to (order, band, customer zip), with their numbers of rows, before they meet: an order id that very
-    many rows share makes at most as many pairs as there are pairs of zips.
+    Only zips matter for the distance. Items are therefore reduced to (order, seller zip) and then, by their
+    orders, to (customer id, band, seller zip) with their numbers of rows before they meet the zips of that
+    customer id: an id that very many rows share makes at most as many pairs as there are pairs of zips
+    in each band. Pairs are measured as they are made and only their sums are kept.
     """
     seller_zips = multiplicity(sellers, [id_key("seller_id").alias("seller_key"), F.col("seller_zip_code_prefix").alias("seller_zip")], "s")
     sold = items.groupBy(id_key("order_id").alias("order_key"), id_key("seller_id").alias("seller_key")).agg(
@@ -60,19 +61,22 @@ def delivery_distance_analysis(
     placed = multiplicity(
         orders, [id_key("order_id").alias("order_key"), id_key("customer_id").alias("customer_key"), DELIVERY_TIME_RANGE(days).alias("delivery_time_range")], "o"
     )
-    received = placed.join(customer_zips, "customer_key").groupBy("order_key", "delivery_time_range", "customer_zip").agg(
-        F.sum(F.col("o") * F.col("c")).alias("w")
-    )
-    routes = sent.join(received, "order_key").groupBy("delivery_time_range", "customer_zip", "seller_zip").agg(
-        F.sum(F.col("n") * F.col("w")).alias("items"),
-        F.sum(F.col("freight") * F.col("w")).alias("freight"),
-        F.sum(F.col("with_freight") * F.col("w")).alias("with_freight"),
+    bought = sent.join(placed, "order_key").groupBy("customer_key", "delivery_time_range", "seller_zip").agg(
+        F.sum(F.col("n") * F.col("o")).alias("n"),
+        F.sum(F.col("freight") * F.col("o")).alias("freight"),
+        F.sum(F.col("with_freight") * F.col("o")).alias("with_freight"),
     )
     places = broadcast_if_small(zip_centroids(geolocation))
     to = places.select(F.col("zip").alias("customer_zip"), F.col("lat").alias("to_lat"), F.col("lng").alias("to_lng"))
     origin = places.select(F.col("zip").alias("seller_zip"), F.col("lat").alias("from_lat"), F.col("lng").alias("from_lng"))
-    measured = routes.join(to, "customer_zip", "left").join(origin, "seller_zip", "left")
-    measured = measured.withColumn("km", great_circle_km(*map(F.col, ("from_lat", "from_lng", "to_lat", "to_lng"))))
+    routes = bought.join(origin, "seller_zip", "left").join(customer_zips.join(to, "customer_zip", "left"), "customer_key")
+    measured = routes.select(
+        "delivery_time_range",
+        (F.col("n") * F.col("c")).alias("items"),
+        (F.col("freight") * F.col("c")).alias("freight"),
+        (F.col("with_freight") * F.col("c")).alias("with_freight"),
+        great_circle_km(*map(F.col, ("from_lat", "from_lng", "to_lat", "to_lng"))).alias("km"),
+    )
     located = F.sum(F.when(F.col("km").isNotNull(), F.col("items")))
     return measured.groupBy("delivery_time_range").agg(
         F.sum("items").cast("bigint").alias("items"),
