@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from veiled_orders.operators import graph
 from veiled_orders.sources.raw import RawLayer, from_rows
+from tests.support import most_counted
 
 
 def union_find_components(edges):
@@ -114,3 +115,10 @@ def test_components_are_right_when_two_nodes_get_the_same_number(spark, monkeypa
     edges = [("a", "bb"), ("c", "ddd"), ("eeee", "eeee")]
     got = {r.node: r.component for r in graph.connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()}
     assert got == {"a": "a", "bb": "a", "c": "c", "ddd": "c", "eeee": "eeee"}
+
+
+def test_only_repeated_nodes_have_their_triples_shuffled(spark, sf001):
+    raw = RawLayer(spark, sf001)
+    triples = graph.entity_triples(raw, "s", include_locations=False)
+    assert triples.count() == triples.distinct().count()
+    assert most_counted(triples, "shuffleRecordsWritten") < triples.count() / 3
