@@ -4,7 +4,7 @@ import pytest
 
 from veiled_orders.operators.access import visible_rows
 from veiled_orders.operators.policy import POLICY, annotate_sensitivity, apply_policy
-from veiled_orders.operators.quality import leakage_check
+from veiled_orders.operators.quality import leakage_check, leaked_values
 from veiled_orders.sources.raw import RawLayer
 
 
@@ -63,3 +63,10 @@ def test_no_leak_in_the_layer_and_a_planted_leak_is_found(spark, sf001):
     raw["customers"] = customers.withColumn("customer_city", customers["customer_id"])
     found = {(r.dataset, r.column_name): r.leaked_rows for r in leakage_check(raw, "s").collect()}
     assert ("customers", "customer_city") in found and ("ecommerce_orders_summary", "customer_city") in found
+
+
+def test_strings_of_a_correct_layer_are_compared_by_hashes_only(spark, sf001):
+    raw = RawLayer(spark, sf001)
+    leaks = leaked_values({"sellers": raw["sellers"].select("seller_state")}, raw)
+    assert "hashpartitioning(value" not in leaks._jdf.queryExecution().executedPlan().toString()
+    assert leaks.count() == 0
