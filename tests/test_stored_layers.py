@@ -10,7 +10,7 @@ import pytest
 
 from veiled_orders.plans.curate import curate_raw_layer
 from veiled_orders.plans.erasure import ERASED_TABLES, erase_inactive_customers
-from veiled_orders.plans.layer_jobs import ingest_csv_layer
+from veiled_orders.plans.layer_jobs import anonymize_layer, ingest_csv_layer
 from veiled_orders.plans.named_layers import persist_named_layers
 from veiled_orders.schemas import RAW_LAYER_TABLES, RAW_SCHEMAS
 from veiled_orders.sources.raw import RawLayer, from_rows
@@ -218,3 +218,12 @@ def test_columns_in_another_order_are_refused(spark, scratch, exports):
         file.write("seller_id,seller_zip_code_prefix,seller_state,seller_city\ns1,1,SP,a\n")
     with pytest.raises(Exception):
         ingest_csv_layer(spark, folder, f"{scratch}/raw")
+
+
+def test_hashes_are_stored_in_less_than_their_digits(spark, sf001, scratch):
+    """A hash has 64 hex digits, which take 32 bytes once they are coded."""
+    raw = RawLayer(spark, sf001)
+    anonymize_layer(raw, "s", scratch)
+    folder = os.path.join(scratch, "order_payments")
+    size = sum(os.path.getsize(os.path.join(folder, name)) for name in os.listdir(folder) if name.endswith(".parquet"))
+    assert size < 64 * raw["order_payments"].select("order_id").distinct().count()
