@@ -6,6 +6,7 @@ from veiled_orders.operators.access import visible_rows
 from veiled_orders.operators.policy import POLICY, annotate_sensitivity, apply_policy
 from veiled_orders.operators.quality import leakage_check, leaked_values
 from veiled_orders.sources.raw import RawLayer
+from tests.support import most_counted
 
 
 def test_policy_levels_travel_in_metadata(spark, sf001):
@@ -68,5 +69,5 @@ def test_no_leak_in_the_layer_and_a_planted_leak_is_found(spark, sf001):
 def test_strings_of_a_correct_layer_are_compared_by_hashes_only(spark, sf001):
     raw = RawLayer(spark, sf001)
     leaks = leaked_values({"sellers": raw["sellers"].select("seller_state")}, raw)
-    assert "hashpartitioning(value" not in leaks._jdf.queryExecution().executedPlan().toString()
     assert leaks.count() == 0
+    assert most_counted(leaks, "shuffleRecordsWritten") == 0  # no string is shuffled once hashes were compared
