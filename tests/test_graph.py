@@ -122,3 +122,17 @@ def test_only_repeated_nodes_have_their_triples_shuffled(spark, sf001):
     triples = graph.entity_triples(raw, "s", include_locations=False)
     assert triples.count() == triples.distinct().count()
     assert most_counted(triples, "shuffleRecordsWritten") < triples.count() / 3
+
+
+def test_packed_nodes_are_short_and_keep_names_and_order(spark):
+    """Components are found on packed nodes, so these must stand for the names and sort as they do."""
+    ids = spark.createDataFrame([(i, str(i), "" if i % 3 else "1") for i in range(40)], "id long, text string, seq string")
+    digest = F.sha2("text", 256)
+    rows = []
+    for cls in graph._CLASSES:
+        parts = [F.concat(F.lit("é"), "text")] if cls == "ProductCategory" else [digest, F.col("seq")] if cls in graph._NUMBERED else [digest]
+        packed = ids.select(graph._node(cls, *parts).alias("name"), graph._packed_node(cls, *parts).alias("packed"))
+        rows += packed.select("name", "packed", graph._unpacked("packed").alias("unpacked")).collect()
+    assert all(r.unpacked == r.name for r in rows)
+    assert [r.name for r in sorted(rows, key=lambda r: bytes(r.packed))] == sorted((r.name for r in rows), key=str.encode)
+    assert 2 * sum(len(r.packed) for r in rows) < sum(len(r.name.encode()) for r in rows)
