@@ -217,6 +217,15 @@ def test_near_equal_lines(spark, documents, empty):
     assert fuzzy_lines.mark_lines(empty).count() == 0
 
 
+def test_bands_of_one_line_are_dropped(spark):
+    """Only bands that lines share can lead to a pair, so no others are stored."""
+    lines = ["the quick brown fox jumps over the lazy dog again", "the quick brown fox jumps over the lazy dog again!", "nothing in here is like any other line of this test"]
+    found = fuzzy_lines.bands(spark.createDataFrame(list(enumerate(lines)), "key long, line string"))
+    all_bands = Counter(r.band for r in found.collect())
+    kept = Counter(r.band for r in fuzzy_lines._shared(found).collect())
+    assert kept == Counter({band: n for band, n in all_bands.items() if n > 1}) and 0 < kept.total() < sum(all_bands.values())
+
+
 def test_near_equal_lines_against_all_pairs(spark, sf001):
     """Lines of documents, and each again with one letter changed for this test."""
     texts = queries.documents(spark, sf001).select(F.explode(F.split("text", "\n")).alias("line"))
