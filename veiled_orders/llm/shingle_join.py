@@ -33,7 +33,7 @@ SAMPLED_DOCUMENTS = 10_000
 COMMON_SHINGLES = 200_000
 #: Places of the filter that picks the texts to read again; more documents than places cost time only.
 FILTER_PLACES = 1 << 26
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 100_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BITS = [f"bits{i}" for i in range(BITMAP_WORDS)]
