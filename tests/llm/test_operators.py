@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from veiled_orders.llm import (
-    byte_tokens, exact_dedup, fuzzy_lines, packing, pieces, queries, sharding, shingle_join, simple8b, spot_signatures,
+    byte_tokens, exact_dedup, fuzzy_lines, leaders, packing, pieces, queries, sharding, shingle_join, simple8b, spot_signatures,
     token_counts, token_files, toxicity,
 )
 
@@ -204,6 +204,18 @@ def test_near_duplicates_against_all_pairs(spark, empty):
     assert shingle_join.near_duplicates(empty).count() == 0
 
 
+def test_pairs_that_share_many_groups_are_made_once(spark):
+    """Members 0 to 9 share 30 groups, which would pair them 30 times; 10 and 11 share a single late one."""
+    rows = [(member, group, group, 0) for member in range(10) for group in range(member % 3, 30 + member % 3)]
+    rows += [(member, place, place if place == 50 else 1000 * member + place, 0) for member in (10, 11) for place in range(20, 51)]
+    members = spark.createDataFrame(rows, "member long, place int, tile long, scale int")
+    sided = members.join(leaders.first_groups(members, "tile", "member", "place", "scale"), ["member", "scale"])
+    a, b = (sided.select("tile", F.col("member").alias(side), F.col("firsts").alias(f"firsts_{side}")) for side in "ab")
+    pairs = a.join(b, "tile").where("a < b").where(leaders.is_first("tile", "firsts_a", "firsts_b"))
+    expected = Counter({(i, j): 1 for i in range(10) for j in range(i + 1, 10)} | {(10, 11): 1})
+    assert Counter(pairs.select("a", "b").collect()) == expected
+
+
 def test_near_equal_lines(spark, documents, empty):
     long = " ".join(f"word{i}" for i in range(120))
     rows = [(1, f"{long}\n\nThe end."), (2, long.replace("word60", "ward60")), (3, f"the  END.\n{long[::-1]}"), (4, None)]

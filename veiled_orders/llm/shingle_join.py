@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from veiled_orders.llm.batches import texts, worker_table
-from veiled_orders.llm.leaders import leader_pairs, shared_groups, with_leaders
+from veiled_orders.llm.leaders import first_groups, is_first, leader_pairs, shared_groups, with_leaders
 from veiled_orders.operators.graph import connected_components
 from veiled_orders.storage import checkpoint_root
 
@@ -244,8 +244,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nodes = profiles.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("size", *_BITS, "wide")])
     nodes = stored(nodes, "nodes")
 
-    anchored = profiles.where("anchors IS NOT NULL").select("node", "size", "homes", F.posexplode("anchors").alias("place", "anchor"))
-    anchored = anchored.select("anchor", "node", "size", "place", (F.col("place") < F.col("homes")).alias("home"))
+    anchored = profiles.where("anchors IS NOT NULL").select("node", "homes", F.posexplode("anchors").alias("place", "anchor"))
+    anchored = anchored.select("anchor", "node", "place", (F.col("place") < F.col("homes")).alias("home"))
     shared = stored(shared_groups(anchored, "anchor", "node"), "shared")  # most anchors are in one set only
     tiles = stored(with_leaders(shared, "anchor", "node", "place"), "tiles")
 
@@ -254,23 +254,31 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = stored(_verified(documents, nodes, stored(_possible(nodes, first), "first")), "links")
     joined = stored(connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "joined")
 
-    band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(4 / 3))).cast("int")
-    open_tiles = tiles.join(joined, "node", "left").select("anchor", "node", "place", "home", F.coalesce("component", "node").alias("component"), band.alias("band"))
-    mixed = open_tiles.groupBy("anchor").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("anchor")
-    profile = nodes.select("node", F.struct("size", *_BITS).alias("of"))
-    open_tiles = open_tiles.join(mixed, "anchor", "left_semi").join(profile, "node")
-    small = open_tiles.where("home").select("anchor", F.explode(F.array("band", F.col("band") + 1)).alias("band"), *[F.col(c).alias(f"{c}_a") for c in ("node", "of", "place", "component")])
-    large = open_tiles.select("anchor", "band", *[F.col(c).alias(f"{c}_b") for c in ("node", "of", "place", "component")])
-    by_size = "component_a != component_b AND (of_a.size < of_b.size OR of_a.size = of_b.size AND node_a != node_b) AND 4 * of_a.size >= 3 * of_b.size"
+    open_tiles = tiles.join(joined, "node", "left").select("anchor", "node", "place", "home", F.coalesce("component", "node").alias("component"))
+    ends = [F.min("component").alias("low"), F.max("component").alias("high"), F.floor(F.log2(F.count("*"))).alias("scale")]
+    mixed = open_tiles.groupBy("anchor").agg(*ends).where("low != high").select("anchor", "scale")
+    open_tiles = stored(open_tiles.join(mixed, "anchor"), "open_tiles")
+    band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(4 / 3))).cast("int").alias("band")
+    profile = nodes.select("node", band, F.struct("size", *_BITS).alias("of"))
+    firsts = first_groups(open_tiles, "anchor", "node", "place", "scale")
+    open_tiles = open_tiles.join(profile, "node").join(firsts, ["node", "scale"])
+    columns = ("node", "of", "place", "component", "firsts")
+    small = open_tiles.where("home").select("anchor", F.explode(F.array("band", F.col("band") + 1)).alias("band"), *[F.col(c).alias(f"{c}_a") for c in columns])
+    large = open_tiles.select("anchor", "band", *[F.col(c).alias(f"{c}_b") for c in columns])
+    by_size = "component_a != component_b AND (of_a.size < of_b.size OR of_a.size = of_b.size AND node_a < node_b) AND 4 * of_a.size >= 3 * of_b.size"
     # A pair's first common anchor is in a tile, and before it in their order the sets have nothing in common.
     after = "175 * least(of_a.size - place_a, of_b.size - place_b) >= 75 * (of_a.size + of_b.size)"
-    rest = small.join(large, ["anchor", "band"]).where(by_size).where(after).where(_may_link("of_a", "of_b"))
+    rest = small.join(large, ["anchor", "band"]).where(by_size).where(after).where(_may_link("of_a", "of_b")).where(is_first("anchor", "firsts_a", "firsts_b"))
     rest = rest.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
     more = _verified(documents, nodes, stored(_possible(nodes, rest), "rest"))
-    every = stored(links.unionByName(more), "all_links")
 
-    classes = nodes.select("node", "doc_id").join(connected_components(every.select(F.col("a").alias("src"), F.col("b").alias("dst"))), "node", "left")
-    classes = classes.select("node", "doc_id", F.coalesce("component", "node").alias("component"))
+    # What is joined already is one node for the links found last.
+    for side, end in (("a", "src"), ("b", "dst")):
+        more = more.join(joined.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")), side, "left")
+        more = more.withColumn(end, F.coalesce(f"of_{side}", side))
+    last = connected_components(stored(more.select("src", "dst"), "last_links")).select(F.col("node").alias("component"), F.col("component").alias("whole"))
+    classes = nodes.select("node", "doc_id").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    classes = classes.join(last, "component", "left").select("node", "doc_id", F.coalesce("whole", "component").alias("component"))
     smallest_id = classes.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     classes = classes.join(smallest_id, "component").select("node", "component_id")
     return profiles.select("doc_id", "node", F.col("size").alias("n_shingles")).join(classes, "node", "left").select(
