@@ -271,6 +271,14 @@ def test_spot_signatures(spark, documents, empty):
     assert spot_signatures.with_next(empty, ranges=4).count() == 0
 
 
+def test_packed_signatures_are_whole(spark):
+    """The smallest and largest numbers that 32 bits hold, and those around the middle."""
+    members = [0, 1, 2**31 - 1, 2**31, 2**32 - 1]
+    row = spark.createDataFrame([(members,)], "found array<long>").select(spot_signatures.packed(F.col("found")).alias("packed"))
+    assert row.dtypes == [("packed", "array<int>")]
+    assert row.select(spot_signatures.unpacked(F.col("packed"))).first()[0] == members
+
+
 def test_spot_signatures_of_texts_without_common_words(spark):
     """The lists are made up for this test."""
     first, second = (" ".join(["fresh", "daily", "menu", *(f"{dish}{i}" for i in range(100))]) for dish in ("soup", "cake"))
